@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def lowercase_keyword(keyword: Column | str) -> Column:
@@ -15,7 +16,7 @@ def lowercase_keyword(keyword: Column | str) -> Column:
     return F.lower(c)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC form (Spark has no built-in normaliser).  Apply to distinct values only."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
