@@ -26,7 +26,7 @@ FOLDER_DAY = r"/(\d{8})/[^/]+$"
 
 def day_from_path(pattern: str) -> F.Column:
     """Date named by the file path of each row (NULL when the name is not a date)."""
-    return F.try_to_date(F.regexp_extract(F.col("_metadata.file_path"), pattern, 1), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.regexp_extract(F.col("_metadata.file_path"), pattern, 1), "yyyyMMdd")
 
 
 def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
