@@ -71,9 +71,9 @@ def test_daily_duration_upsert_any_order_and_repeats(spark, tables_dir):
 def test_resume_after_stops_equals_one_run(spark, tables_dir):
     state = tempfile.mkdtemp(prefix="run-") + "/state"
     watch = read_watch_log(spark, tables_dir)
-    assert jobs.resumable_viewing_profile(spark, "2022-04-01", "2022-04-30", lambda d: watch, state, stop_after=7) is None
-    assert jobs.resumable_viewing_profile(spark, "2022-04-01", "2022-04-30", lambda d: watch, state, stop_after=11) is None
-    final = jobs.resumable_viewing_profile(spark, "2022-04-01", "2022-04-30", lambda d: watch, state)
+    assert jobs.resumable_viewing_profile(spark, "2022-04-01", "2022-04-30", watch, state, stop_after=7) is None
+    assert jobs.resumable_viewing_profile(spark, "2022-04-01", "2022-04-30", watch, state, stop_after=11) is None
+    final = jobs.resumable_viewing_profile(spark, "2022-04-01", "2022-04-30", watch, state)
     assert_same_rows(final, duck(tables_dir), viewing.VIEWING_PROFILE_SQL)
     again = jobs.resumable_viewing_profile(spark, "2022-04-01", "2022-04-30", lambda d: watch, state)
     assert_same_rows(again, duck(tables_dir), viewing.VIEWING_PROFILE_SQL)

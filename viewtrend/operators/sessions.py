@@ -42,13 +42,17 @@ def sessionize(
     e = e.withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev >= gap), 1).otherwise(0))
     e = e.withColumn("_local", F.sum("_new").over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
 
-    local = e.groupBy(user, "_b", "_local").agg(
+    # Per local session and item: the only event-level aggregate; everything after works on it.
+    per_item = e.groupBy(user, "_b", "_local", item).agg(
         F.min("_t").alias("_s"),
         F.max("_t").alias("_e"),
         F.min(time).alias("_start"),
         F.max(time).alias("_end"),
         F.count(F.lit(1)).alias("_n"),
     )
+    local = per_item.groupBy(user, "_b", "_local").agg(
+        F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.min("_start").alias("_start")
+    )
     stitch_w = Window.partitionBy(user).orderBy("_s")
     prev_end = F.lag("_e").over(stitch_w)
     local = local.withColumn("_new", F.when(prev_end.isNull() | (F.col("_s") - prev_end >= gap), 1).otherwise(0))
@@ -56,20 +60,13 @@ def sessionize(
     first_start = F.first("_start").over(
         Window.partitionBy(user, "_sid").orderBy("_s").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    mapping = local.withColumn("session_start", first_start).select(user, "_b", "_local", "session_start", "_end", "_n")
-
-    sessions = mapping.groupBy(user, "session_start").agg(
-        F.max("_end").alias("session_end"), F.sum("_n").alias("searches")
-    )
-    items = (
-        e.where(F.col(item).isNotNull())
-        .select(user, "_b", "_local", item)
-        .distinct()
-        .join(mapping.select(user, "_b", "_local", "session_start"), [user, "_b", "_local"])
-        .groupBy(user, "session_start")
-        .agg(F.count_distinct(item).alias("keywords"))
-    )
+    mapping = local.select(user, "_b", "_local", first_start.alias("session_start"))
     return (
-        sessions.join(items, [user, "session_start"], "left")
-        .select(user, "session_start", "session_end", "searches", F.coalesce("keywords", F.lit(0)).cast("bigint").alias("keywords"))
+        per_item.join(mapping, [user, "_b", "_local"])
+        .groupBy(user, "session_start")
+        .agg(
+            F.max("_end").alias("session_end"),
+            F.sum("_n").alias("searches"),
+            F.count_distinct(item).alias("keywords"),
+        )
     )

@@ -64,7 +64,9 @@ def late_arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Per-user search sessions split by at least ``gap_minutes`` of silence."""
-    events = quality.dedupe(read_search_log(spark, tables_dir).where(F.col("user_id").isNotNull()), "event_id")
+    search = read_search_log(spark, tables_dir).where(F.col("user_id").isNotNull())
+    # Copies of an event are identical rows, so distinct rows of these columns are the events.
+    events = search.select("event_id", "user_id", "event_time", "keyword").distinct()
     return sessionize(events, gap_seconds=gap_minutes * 60)
 
 
@@ -76,6 +78,8 @@ SELECT log_day, _source.Contract AS Contract, _source.Mac AS Mac, _source.TotalD
 FROM watch_log WHERE _source IS NOT NULL
 """
 
+WATCH_LOG_QUARANTINE_SQL = "SELECT _id, log_day FROM watch_log WHERE _source IS NULL"
+
 SEARCH_LOG_LANDING_SQL = """
 SELECT * FROM search_log
 WHERE log_day BETWEEN DATE '2022-06-01' AND DATE '2022-06-14' OR log_day BETWEEN DATE '2022-07-01' AND DATE '2022-07-14'

@@ -168,7 +168,7 @@ def approx_duration_quantiles(
     )
 
 
-def approx_daily_active_contracts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_contracts(spark: SparkSession, tables_dir: str, rsd: float = 0.0125) -> DataFrame:
     """Approximate distinct contracts with any viewing record per day (HyperLogLog++ sketches)."""
     lifted = lift_envelope(read_watch_log(spark, tables_dir))
     return (

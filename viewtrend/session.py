@@ -45,3 +45,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run of one job."""
     return f"{checkpoint_root(spark)}/viewtrend/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file on the cluster file system (overwriting one that exists)."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder on the cluster file system; [] when it does not exist."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
