@@ -112,3 +112,14 @@ def test_flatten_one_level(spark):
     clash = spark.createDataFrame([((1,), 2)], "s struct<a: int>, s_a int")
     with pytest.raises(ValueError):
         flatten_structs(clash)
+
+
+def test_union_days_by_name(spark):
+    from viewtrend.operators.reshape import project_columns, union_days
+
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([("y", 2, True)], "s string, n int, extra boolean")
+    out = union_days([a, b, a])
+    assert sorted(spark_rows(project_columns(out, keep=["n", "s", "extra"]))) == sorted(
+        [(1, "x", None), (2, "y", True), (1, "x", None)], key=repr
+    )
