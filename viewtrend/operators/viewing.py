@@ -64,14 +64,17 @@ def type_total_columns(condition: Column | None = None, suffix: str = "") -> lis
     return [_type_total(t, condition).alias(column_name(t) + suffix) for t in ALPHABETICAL]
 
 
-def _mask_columns(day_index: Column, n_days: int) -> list[Column]:
+def _mask_columns(day: Column, n_days: int) -> list[Column]:
+    """One ``bit_or`` per (content type, 64-day word) of ``1 << day``; ``day`` is 0-based."""
     words = max(1, math.ceil(n_days / 64))
+    one = F.lit(1).cast("bigint")
     cols = []
     for t_i, t in enumerate(ALPHABETICAL):
+        is_type = F.col("Type") == t
         for w in range(words):
-            in_word = (day_index >= w * 64) & (day_index < (w + 1) * 64)
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (day_index - w * 64).cast("int"))
-            cols.append(F.bit_or(F.when((F.col("Type") == t) & in_word, bit)).alias(f"_days_{t_i}_{w}"))
+            cond = is_type if words == 1 else is_type & (F.floor(day / 64) == w)
+            bit = F.call_function("shiftleft", one, day if words == 1 else day - w * 64)
+            cols.append(F.bit_or(F.when(cond, bit)).alias(f"_days_{t_i}_{w}"))
     return cols
 
 
@@ -90,14 +93,17 @@ def profile_totals(
     if day_index is None:
         return views.groupBy(*keys).agg(*totals)
     words = max(1, math.ceil(n_days / 64))
+    staged = views.select(*keys, "Type", "TotalDuration", day_index.cast("int").alias("_day"))
     if words > MAX_BITMAP_WORDS:
-        return views.groupBy(*keys).agg(
-            *totals, F.count_distinct(F.col("Type"), day_index).cast("bigint").alias("Log_count")
+        return staged.groupBy(*keys).agg(
+            *totals, F.count_distinct(F.col("Type"), F.col("_day")).cast("bigint").alias("Log_count")
         )
-    masks = _mask_columns(day_index, n_days)
-    agg = views.groupBy(*keys).agg(*totals, *masks)
-    mask_names = [c for c in agg.columns if c.startswith("_days_")]
-    log_count = sum((F.coalesce(F.bit_count(F.col(m)), F.lit(0)).cast("bigint") for m in mask_names), F.lit(0).cast("bigint"))
+    masks = _mask_columns(F.col("_day"), n_days)
+    mask_names = [f"_days_{t_i}_{w}" for t_i in range(len(ALPHABETICAL)) for w in range(words)]
+    agg = staged.groupBy(*keys).agg(*totals, *masks)
+    log_count = F.lit(0).cast("bigint")
+    for m in mask_names:
+        log_count = log_count + F.coalesce(F.bit_count(F.col(m)), F.lit(0)).cast("bigint")
     return agg.select(*keys, *TYPE_COLUMNS, log_count.alias("Log_count"))
 
 

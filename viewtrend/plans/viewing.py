@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewtrend.functions.content import ALL_CODES, is_mapped_code
 from viewtrend.functions.dates import DayLike, check_range, month_start
-from viewtrend.functions.labels import change_flag, transition_label
+from viewtrend.functions.labels import activity_tier, change_flag, transition_label
 from viewtrend.operators import viewing as ops
 from viewtrend.sources.tables import lift_envelope, read_watch_log
 
@@ -42,14 +42,8 @@ def pivot_duration(spark: SparkSession, tables_dir: str, start: DayLike = APRIL[
 def activity_count(spark: SparkSession, tables_dir: str, start: DayLike = APRIL[0], end: DayLike = APRIL[1]) -> DataFrame:
     """Distinct (content type, day) pairs per contract and the activity tier they give."""
     views, s, n = _views(spark, tables_dir, start, end)
-    day_index = F.datediff(F.col("log_day"), F.lit(s))
-    masks = ops._mask_columns(day_index, n)
-    agg = views.groupBy("Contract").agg(*masks)
-    names = [c for c in agg.columns if c.startswith("_days_")]
-    log_count = sum((F.coalesce(F.bit_count(F.col(m)), F.lit(0)).cast("bigint") for m in names), F.lit(0).cast("bigint"))
-    return agg.select("Contract", log_count.alias("Log_count")).withColumn(
-        "customer_activeness", F.when(F.col("Log_count") > 4, "high").otherwise("low")
-    )
+    counts = ops.profile_totals(views, ("Contract",), F.datediff(F.col("log_day"), F.lit(s)), n)
+    return counts.select("Contract", "Log_count", activity_tier("Log_count").alias("customer_activeness"))
 
 
 def dominant_content_type(spark: SparkSession, tables_dir: str, start: DayLike = APRIL[0], end: DayLike = APRIL[1]) -> DataFrame:
