@@ -1,10 +1,10 @@
 """Every report by name, for the command line."""
 
-from viewtrend.plans import exports, graph, logs, search, streams, viewing
+from viewtrend.plans import exports, graph, logs, search, viewing
 
 REPORTS = {
     name: getattr(module, name)
-    for module in (viewing, search, logs, exports, streams, graph)
+    for module in (viewing, search, logs, exports, graph)
     for name in dir(module)
     if not name.startswith("_")
     and callable(getattr(module, name))
