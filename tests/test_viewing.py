@@ -19,6 +19,7 @@ CASES = [
     (plans.content_type_daily_totals, plans.CONTENT_TYPE_DAILY_TOTALS_SQL),
     (plans.taste_combination_counts, plans.TASTE_COMBINATION_COUNTS_SQL),
     (plans.activeness_by_most_watch, plans.ACTIVENESS_BY_MOST_WATCH_SQL),
+    (plans.monthly_contract_retention, plans.MONTHLY_CONTRACT_RETENTION_SQL),
 ]
 
 

@@ -87,11 +87,10 @@ def genre_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose top genre changed or not, and their share of all trend rows."""
-    trend = search_trend(spark, tables_dir)
-    total = trend.select(F.count(F.lit(1))).scalar()
-    return trend.groupBy("Trending_type").agg(F.count(F.lit(1)).alias("users")).select(
-        "Trending_type", "users", (F.col("users") / total).cast("double").alias("share")
-    )
+    per_type = search_trend(spark, tables_dir).groupBy("Trending_type").agg(F.count(F.lit(1)).alias("users"))
+    # At most two rows ('Changed', 'Unchanged'), so a window over all of them is free.
+    total = F.sum("users").over(Window.partitionBy())
+    return per_type.select("Trending_type", "users", (F.col("users") / total).cast("double").alias("share"))
 
 
 def genre_search_counts(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange] = PERIODS) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrend.functions.content import ALL_CODES, is_mapped_code
@@ -172,6 +172,36 @@ def approx_daily_active_contracts(spark: SparkSession, tables_dir: str, rsd: flo
     )
 
 
+def monthly_contract_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month: contracts with usable viewing, how many of them watch again the next
+    month, and how many did not watch the month before.
+
+    Months are those present in the whole log; the last month's ``retained`` and the first
+    month's ``new_contracts`` describe months outside the log and are NULL.  Work is one
+    distinct (contract, month) set joined to itself on contract, so a busy contract
+    contributes one row per month.
+    """
+    views = ops.usable_views(read_watch_log(spark, tables_dir))
+    active = views.select("Contract", month_start("log_day").alias("month_start")).distinct()
+    nxt = active.select("Contract", F.add_months("month_start", -1).alias("month_start"), F.lit(1).alias("_next"))
+    prv = active.select("Contract", F.add_months("month_start", 1).alias("month_start"), F.lit(1).alias("_prev"))
+    flagged = active.join(nxt, ["Contract", "month_start"], "left").join(prv, ["Contract", "month_start"], "left")
+    per_month = flagged.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("active_contracts"),
+        F.count("_next").alias("retained"),
+        F.count(F.when(F.col("_prev").isNull(), 1)).alias("new_contracts"),
+    )
+    # One row per month, so a window over all rows is bounded by the span of the log.
+    every_month = Window.partitionBy()
+    first, last = F.min("month_start").over(every_month), F.max("month_start").over(every_month)
+    return per_month.select(
+        "month_start",
+        "active_contracts",
+        F.when(F.col("month_start") != last, F.col("retained")).alias("retained"),
+        F.when(F.col("month_start") != first, F.col("new_contracts")).alias("new_contracts"),
+    )
+
+
 # --- DuckDB statements of the same results, over views named after the tables -------------
 
 
@@ -301,3 +331,18 @@ SELECT most_watch, customer_activeness, COUNT(*) AS contracts,
        CAST(SUM(Entertainment + Feature_film + Kid + Sport + Television) AS BIGINT) AS total_duration
 FROM ({VIEWING_PROFILE_SQL}) GROUP BY 1, 2
 """
+
+MONTHLY_CONTRACT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT Contract, CAST(date_trunc('month', log_day) AS DATE) AS m FROM ({usable_views_sql("TRUE")})),
+s AS (
+  SELECT a.m AS month_start, COUNT(*) AS active_contracts,
+         COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM a b WHERE b.Contract = a.Contract AND b.m = a.m + INTERVAL 1 MONTH))
+           AS retained,
+         COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM a b WHERE b.Contract = a.Contract AND b.m = a.m - INTERVAL 1 MONTH))
+           AS new_contracts
+  FROM a GROUP BY 1)
+SELECT month_start, active_contracts,
+       CASE WHEN month_start <> (SELECT max(month_start) FROM s) THEN retained END AS retained,
+       CASE WHEN month_start <> (SELECT min(month_start) FROM s) THEN new_contracts END AS new_contracts
+FROM s
+"""
