@@ -9,8 +9,6 @@ holds all pairs of a large basket.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtrend.functions.dates import DayRange, check_range, in_ranges
-from viewtrend.functions.labels import change_flag
+from viewtrend.functions.dates import DayRange, check_range
 from viewtrend.functions.text import fold_spaces, lowercase_keyword, nfc
 from viewtrend.operators import search as ops
 from viewtrend.operators.joins import join_dimension
