@@ -50,7 +50,7 @@ def test_warehouse_overwrite_keeps_second_write(spark, tables_dir):
 
 
 def test_partitioned_write_files_and_keys(spark, tables_dir):
-    back = exports.partitioned_profile_write(spark, tables_dir, num_files=3)
+    back = exports.partitioned_profile_write(spark, tables_dir, num_files=3, keys=("Contract",))
     assert_same_rows(back.select(*[c for c in exports.PROFILE_SCHEMA.fieldNames()]), duck(tables_dir), viewing.VIEWING_PROFILE_SQL)
     files = back.select("_metadata.file_path").distinct().count()
     assert files <= 3
