@@ -54,18 +54,20 @@ def cosearch_pairs(members: DataFrame, bucket_size: int = PAIR_BUCKET_SIZE) -> D
     )
 
 
-def connected_components(members: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(members: DataFrame, max_rounds: int | None = None, checkpoint_every: int = 1) -> DataFrame:
     """Per item: the smallest item of its component (binary order) and the component size.
 
     Minimum-label propagation over the bipartite membership graph: each round a basket takes
     the smallest label among its items and each item the smallest label among its baskets.
-    Rounds stop when no label changes.  Labels are checkpointed to the session's checkpoint
+    Rounds stop when no label changes (``max_rounds``, if given, turns a longer run into an
+    error rather than a partial answer).  Labels are checkpointed to the session's checkpoint
     folder between rounds, which keeps the plan short and the job restartable.
     """
     m = members.select(F.concat_ws("\u0001", F.col("user"), F.col("day").cast("string")).alias("basket"), "item")
     m = m.checkpoint()
     labels = m.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    for round_no in range(max_rounds):
+    round_no = 0
+    while True:
         basket_min = m.join(labels, "item").groupBy("basket").agg(F.min("label").alias("blabel"))
         item_min = m.join(basket_min, "basket").groupBy("item").agg(F.min("blabel").alias("new"))
         updated = labels.join(item_min, "item", "left").select(
@@ -74,26 +76,30 @@ def connected_components(members: DataFrame, max_rounds: int = 100, checkpoint_e
         updated = updated.checkpoint() if (round_no + 1) % checkpoint_every == 0 else updated
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.select("item", "label")
+        round_no += 1
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        if max_rounds is not None and round_no >= max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("item", F.col("label").alias("component"), "size")
 
 
-def spread_labels(members: DataFrame, seeds: DataFrame, max_rounds: int = 10) -> DataFrame:
+def spread_labels(members: DataFrame, seeds: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Spread seed labels from labelled items to unlabelled ones through shared baskets.
 
     ``seeds`` holds (item, label).  Each round every basket votes with the labels of its
     labelled items (one vote per item), an unlabelled item takes the label with the most
     votes over its baskets (ties to the smallest label), and newly labelled items vote in the
-    next round.  Seeds never change.  Stops when a round labels nothing new.  Result: item,
+    next round.  Seeds never change.  Stops when a round labels nothing new, or after
+    ``max_rounds`` rounds when given (items further away then stay unlabelled).  Result: item,
     label, share (its label's share of the votes) and round (1 for direct neighbours of seeds).
     """
     m = members.select(F.concat_ws("\u0001", F.col("user"), F.col("day").cast("string")).alias("basket"), "item").checkpoint()
     known = seeds.select("item", "label").withColumn("round", F.lit(0)).withColumn("share", F.lit(1.0)).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while max_rounds is None or round_no < max_rounds:
+        round_no += 1
         votes = m.join(known.select("item", "label"), "item").groupBy("basket", "label").agg(F.count(F.lit(1)).alias("v"))
         open_items = m.join(known.select("item"), "item", "left_anti")
         tallies = open_items.join(votes, "basket").groupBy("item", "label").agg(F.sum("v").alias("v"))

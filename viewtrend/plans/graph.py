@@ -43,7 +43,9 @@ def keyword_cosearch_components(spark: SparkSession, tables_dir: str, ranges: Se
     return comps.select(F.col("item").alias("keyword"), "component", "size")
 
 
-def keyword_genre_propagation(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange] = PERIODS, max_rounds: int = 10) -> DataFrame:
+def keyword_genre_propagation(
+    spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange] = PERIODS, max_rounds: int | None = None
+) -> DataFrame:
     """Genre suggestions for keywords without a dictionary genre, spread over the co-search graph.
 
     Seeds are dictionary keywords with a genre (a keyword listed under two genres seeds the
