@@ -29,6 +29,8 @@ CASES = [
     (plans.keyword_variant_groups, plans.KEYWORD_VARIANT_GROUPS_SQL, False),
     (plans.approx_heavy_keywords, plans.APPROX_HEAVY_KEYWORDS_EXACT_SQL, False),
     (plans.dictionary_load, plans.DICTIONARY_LOAD_SQL, False),
+    (plans.new_keywords_by_day, plans.NEW_KEYWORDS_BY_DAY_SQL, False),
+    (plans.platform_top_keywords, plans.PLATFORM_TOP_KEYWORDS_SQL, False),
 ]
 
 

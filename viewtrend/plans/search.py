@@ -207,6 +207,31 @@ def heavy_users(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     )
 
 
+def new_keywords_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords submitted for the first time in the log, per day of first appearance.
+
+    A lower-cased keyword is new on the first log_day it is submitted; ``searches`` counts its
+    submitted searches that day.  New titles show up here before they climb the leaderboard.
+    """
+    search = ops.submitted(_search(spark, tables_dir, None)).where(F.col("keyword").isNotNull())
+    per_day = search.groupBy("log_day", lowercase_keyword("keyword").alias("keyword")).agg(F.count(F.lit(1)).alias("searches"))
+    first = per_day.groupBy("keyword").agg(F.min(F.struct("log_day", "searches")).alias("_f"))
+    return first.select(F.col("_f.log_day").alias("log_day"), "keyword", F.col("_f.searches").alias("searches"))
+
+
+def platform_top_keywords(spark: SparkSession, tables_dir: str, k: int = 10, ranges: Sequence[DayRange] = PERIODS) -> DataFrame:
+    """The ``k`` most submitted lower-cased keywords per platform (NULL platform included), ranked.
+
+    Ties go to the smaller keyword.  Counting happens before ranking, so each platform's window
+    sees one row per keyword.
+    """
+    search = ops.submitted(_search(spark, tables_dir, ranges)).where(F.col("keyword").isNotNull())
+    counts = search.groupBy("platform", lowercase_keyword("keyword").alias("keyword")).agg(F.count(F.lit(1)).alias("searches"))
+    order = Window.partitionBy("platform").orderBy(F.col("searches").desc(), F.col("keyword").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("platform", F.col("rank").cast("int"), "keyword", "searches")
+
+
 def keyword_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keywords grouped by normal form (NFC, lower case, folded spaces) with variants and searches.
 
@@ -431,3 +456,19 @@ SELECT No, keyword, category, COUNT(*) OVER (PARTITION BY keyword) > 1 AS repeat
        category IS NULL AS unlabelled
 FROM keyword_genre
 """
+
+NEW_KEYWORDS_BY_DAY_SQL = """
+SELECT log_day, keyword, searches FROM (
+  SELECT log_day, keyword, searches, row_number() OVER (PARTITION BY keyword ORDER BY log_day) AS r
+  FROM (SELECT log_day, lower(keyword) AS keyword, COUNT(*) AS searches
+        FROM search_log WHERE category = 'enter' AND keyword IS NOT NULL GROUP BY 1, 2))
+WHERE r = 1
+"""
+
+PLATFORM_TOP_KEYWORDS_SQL = f"""
+SELECT platform, CAST(r AS INT) AS rank, keyword, searches FROM (
+  SELECT platform, keyword, searches, row_number() OVER (PARTITION BY platform ORDER BY searches DESC, keyword) AS r
+  FROM (SELECT platform, lower(keyword) AS keyword, COUNT(*) AS searches
+        FROM ({SUBMITTED_SQL}) WHERE keyword IS NOT NULL GROUP BY 1, 2))
+WHERE r <= 10
+"""
