@@ -12,6 +12,7 @@ from viewtrend.functions.text import lowercase_keyword
 from viewtrend.operators import graph
 from viewtrend.operators import search as search_ops
 from viewtrend.operators.classify import predict_genres
+from viewtrend.operators.joins import join_dimension
 from viewtrend.plans.search import PERIODS
 from viewtrend.session import checkpoint_root
 from viewtrend.sources.tables import read_dictionary, read_search_log
@@ -74,7 +75,7 @@ def keyword_genre_classifier(spark: SparkSession, tables_dir: str, ranges: Seque
     labels = _training_labels(spark, tables_dir)
     predicted = predict_genres(counts, labels)
     listed = search_ops.known_keywords(read_dictionary(spark, tables_dir)).withColumn("listed", F.lit(True))
-    return predicted.join(F.broadcast(listed), "keyword", "left").select(
+    return join_dimension(predicted, listed, "keyword", "left").select(
         "keyword", F.coalesce(F.col("listed"), F.lit(False)).alias("listed"), "genre"
     )
 
