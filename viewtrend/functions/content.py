@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from viewtrend.functions.sql import in_list, lit
+
 TELEVISION = "Television"
 FEATURE_FILM = "Feature film"
 ENTERTAINMENT = "Entertainment"
@@ -39,18 +41,13 @@ def column_name(content_type: str) -> str:
     return content_type.replace(" ", "_")
 
 
-def content_type(app_name: Column | str, code_map: dict[str, tuple[str, ...]] = CODE_MAP) -> Column:
-    """Content type of an app code, NULL when the code is unmapped or NULL."""
-    app = F.col(app_name) if isinstance(app_name, str) else app_name
-    expr = None
-    for type_name, codes in code_map.items():
-        cond = app.isin(*codes)
-        expr = F.when(cond, F.lit(type_name)) if expr is None else expr.when(cond, F.lit(type_name))
-    return expr
+def content_type(app_name: str = "AppName", code_map: dict[str, tuple[str, ...]] = CODE_MAP) -> Column:
+    """Content type of the app code in column ``app_name``; NULL when unmapped or NULL."""
+    whens = " ".join(f"WHEN {in_list(app_name, codes)} THEN {lit(t)}" for t, codes in code_map.items())
+    return F.expr(f"CASE {whens} END")
 
 
-def is_mapped_code(app_name: Column | str, code_map: dict[str, tuple[str, ...]] = CODE_MAP) -> Column:
-    """True when the app code is in the code map; NULL codes give false."""
-    app = F.col(app_name) if isinstance(app_name, str) else app_name
+def is_mapped_code(app_name: str = "AppName", code_map: dict[str, tuple[str, ...]] = CODE_MAP) -> Column:
+    """True when the app code in column ``app_name`` is in the code map; NULL codes give false."""
     codes = [c for cs in code_map.values() for c in cs]
-    return F.coalesce(app.isin(*codes), F.lit(False))
+    return F.expr(f"coalesce({in_list(app_name, codes)}, false)")

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from viewtrend.functions.sql import lit, ref
+
 DayLike = str | dt.date
 DayRange = tuple[DayLike, DayLike]
 
@@ -46,18 +48,14 @@ def days_of(ranges: Sequence[DayRange]) -> list[dt.date]:
     return sorted(days)
 
 
-def in_ranges(day: Column | str, ranges: Sequence[DayRange]) -> Column:
-    """True when ``day`` lies in at least one inclusive range.
+def in_ranges(day: str, ranges: Sequence[DayRange]) -> Column:
+    """True when column ``day`` lies in at least one inclusive range.
 
     Built from typed date literals so Parquet min/max statistics and partition pruning apply;
     overlapping ranges still select each row once because this is a predicate, not a union.
     """
-    c = F.col(day) if isinstance(day, str) else day
-    cond = None
-    for start, end in check_ranges(ranges):
-        one = c.between(F.lit(start), F.lit(end))
-        cond = one if cond is None else (cond | one)
-    return cond
+    parts = [f"({ref(day)} BETWEEN {lit(start)} AND {lit(end)})" for start, end in check_ranges(ranges)]
+    return F.expr(" OR ".join(parts))
 
 
 def month_start(day: Column | str) -> Column:

@@ -1,4 +1,7 @@
-"""Label expressions over per-contract totals and over pairs of periods."""
+"""Label expressions over per-contract totals and over pairs of periods.
+
+Arguments are column names (``a.b`` for a struct field).
+"""
 
 from __future__ import annotations
 
@@ -7,41 +10,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+from viewtrend.functions.sql import lit, ref
 
 
-def dominant_label(values: Sequence[tuple[str, Column | str]]) -> Column:
+def dominant_label(values: Sequence[tuple[str, str]]) -> Column:
     """Label of the largest value; an equal value earlier in ``values`` wins.
 
     ``values`` is a sequence of (label, numeric column) in priority order.  NULL values
     never win; when all are NULL the result is NULL.
     """
-    biggest = F.greatest(*[_col(v) for _, v in values])
-    expr = None
-    for label, v in values:
-        cond = _col(v) == biggest
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
+    biggest = f"greatest({', '.join(ref(c) for _, c in values)})"
+    whens = " ".join(f"WHEN {ref(c)} THEN {lit(label)}" for label, c in values)
+    return F.expr(f"CASE {biggest} {whens} END")
 
 
-def nonzero_labels(values: Sequence[tuple[str, Column | str]], sep: str = "-") -> Column:
+def nonzero_labels(values: Sequence[tuple[str, str]], sep: str = "-") -> Column:
     """Labels whose value is not zero, joined by ``sep`` in the given order; '' when none."""
-    return F.concat_ws(sep, *[F.when(_col(v) != 0, F.lit(label)) for label, v in values])
+    parts = ", ".join(f"CASE WHEN {ref(c)} <> 0 THEN {lit(label)} END" for label, c in values)
+    return F.expr(f"concat_ws({lit(sep)}, {parts})")
 
 
-def activity_tier(count: Column | str, threshold: int = 4) -> Column:
+def activity_tier(count: str, threshold: int = 4) -> Column:
     """'high' when the count is strictly above ``threshold``, else 'low'."""
-    return F.when(_col(count) > threshold, F.lit("high")).otherwise(F.lit("low"))
+    return F.expr(f"CASE WHEN {ref(count)} > {threshold} THEN 'high' ELSE 'low' END")
 
 
-def change_flag(first: Column | str, second: Column | str) -> Column:
+def change_flag(first: str, second: str) -> Column:
     """'Unchanged' when both are non-null and equal, else 'Changed'."""
-    return F.when(_col(first) == _col(second), F.lit("Unchanged")).otherwise(F.lit("Changed"))
+    return F.expr(f"CASE WHEN {ref(first)} = {ref(second)} THEN 'Unchanged' ELSE 'Changed' END")
 
 
-def transition_label(first: Column | str, second: Column | str, sep: str = "-") -> Column:
+def transition_label(first: str, second: str, sep: str = "-") -> Column:
     """'Unchanged' when equal, else first + sep + second; NULL when either side is NULL."""
-    a, b = _col(first), _col(second)
-    return F.when(a == b, F.lit("Unchanged")).otherwise(F.concat(a, F.lit(sep), b))
+    a, b = ref(first), ref(second)
+    return F.expr(f"CASE WHEN {a} = {b} THEN 'Unchanged' ELSE concat({a}, {lit(sep)}, {b}) END")

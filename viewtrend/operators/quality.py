@@ -10,35 +10,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrend.functions.content import is_mapped_code
+from viewtrend.functions.content import ALL_CODES
+from viewtrend.functions.sql import lit
 
 ONE_DAY_SECONDS = 86_400
 
 
-def _count_if(cond: Column) -> Column:
-    return F.count(F.when(cond, 1))
-
-
 def dedupe(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``; rows sharing a key are identical copies, so any copy may survive."""
     return df.dropDuplicates([key])
 
 
+def _count_if_sql(condition: str) -> Column:
+    return F.expr(f"count(CASE WHEN {condition} THEN 1 END)")
+
+
 def watch_quality(watch_log: DataFrame) -> DataFrame:
     """Per log_day: rows, repeats, missing bodies, bad contracts, unmapped codes, odd durations."""
-    src = F.col("_source")
-    has_body = src.isNotNull()
-    contract, duration = F.col("_source.Contract"), F.col("_source.TotalDuration")
+    body = "_source IS NOT NULL"
+    mapped = ", ".join(lit(c) for c in ALL_CODES)
     return watch_log.groupBy("log_day").agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count(F.lit(1)) - F.count_distinct("_id")).alias("repeated_rows"),
-        _count_if(src.isNull()).alias("null_source"),
-        _count_if(has_body & contract.isNull()).alias("null_contract"),
-        _count_if(has_body & (contract == "0")).alias("sentinel_contract"),
-        _count_if(has_body & ~is_mapped_code(F.col("_source.AppName"))).alias("unmapped_code"),
-        _count_if(has_body & duration.isNull()).alias("null_duration"),
-        _count_if(has_body & (duration < 0)).alias("negative_duration"),
-        _count_if(has_body & (duration > ONE_DAY_SECONDS)).alias("over_day_duration"),
+        _count_if_sql("_source IS NULL").alias("null_source"),
+        _count_if_sql(f"{body} AND _source.Contract IS NULL").alias("null_contract"),
+        _count_if_sql(f"{body} AND _source.Contract = '0'").alias("sentinel_contract"),
+        _count_if_sql(f"{body} AND NOT coalesce(_source.AppName IN ({mapped}), false)").alias("unmapped_code"),
+        _count_if_sql(f"{body} AND _source.TotalDuration IS NULL").alias("null_duration"),
+        _count_if_sql(f"{body} AND _source.TotalDuration < 0").alias("negative_duration"),
+        _count_if_sql(f"{body} AND _source.TotalDuration > {ONE_DAY_SECONDS}").alias("over_day_duration"),
     )
 
 
@@ -49,17 +49,16 @@ def event_day(event_time: str = "event_time") -> Column:
 
 def search_quality(search_log: DataFrame) -> DataFrame:
     """Per log_day: rows, repeats, missing users and keywords, late and early events, non-submits."""
-    user, kw, day = F.col("user_id"), F.col("keyword"), event_day()
     return search_log.groupBy("log_day").agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count(F.lit(1)) - F.count_distinct("event_id")).alias("repeated_rows"),
-        _count_if(user.isNull()).alias("null_user"),
-        _count_if(user == "").alias("empty_user"),
-        _count_if(kw.isNull()).alias("null_keyword"),
-        _count_if(kw == "").alias("empty_keyword"),
-        _count_if(day < F.col("log_day")).alias("late_rows"),
-        _count_if(day > F.col("log_day")).alias("early_rows"),
-        _count_if(~F.coalesce(F.col("category") == "enter", F.lit(False))).alias("not_enter"),
+        _count_if_sql("user_id IS NULL").alias("null_user"),
+        _count_if_sql("user_id = ''").alias("empty_user"),
+        _count_if_sql("keyword IS NULL").alias("null_keyword"),
+        _count_if_sql("keyword = ''").alias("empty_keyword"),
+        _count_if_sql("to_date(event_time) < log_day").alias("late_rows"),
+        _count_if_sql("to_date(event_time) > log_day").alias("early_rows"),
+        _count_if_sql("NOT coalesce(category = 'enter', false)").alias("not_enter"),
     )
 
 

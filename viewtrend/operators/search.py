@@ -107,15 +107,14 @@ def pair_periods(ranked: DataFrame, first: int = 6, second: int = 7, period: str
         )
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
     )
-    ga, gb = F.col("a.genre"), F.col("b.genre")
     return per_user.select(
         "user_id",
         F.col("a.keyword").alias(f"most_search_month{first}"),
-        ga.alias(f"category_month{first}"),
+        F.col("a.genre").alias(f"category_month{first}"),
         F.col("b.keyword").alias(f"most_search_month{second}"),
-        gb.alias(f"category_month{second}"),
-        change_flag(ga, gb).alias("Trending_type"),
-        transition_label(ga, gb).alias("Previous"),
+        F.col("b.genre").alias(f"category_month{second}"),
+        change_flag("a.genre", "b.genre").alias("Trending_type"),
+        transition_label("a.genre", "b.genre").alias("Previous"),
     )
 
 

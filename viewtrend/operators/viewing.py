@@ -24,6 +24,7 @@ from viewtrend.functions.content import (
     is_mapped_code,
 )
 from viewtrend.functions.labels import activity_tier, dominant_label, nonzero_labels
+from viewtrend.functions.sql import lit, ref
 from viewtrend.sources.tables import lift_envelope
 
 TYPE_COLUMNS: tuple[str, ...] = tuple(column_name(t) for t in ALPHABETICAL)
@@ -52,29 +53,28 @@ def daily_duration(views: DataFrame) -> DataFrame:
     return views.groupBy("Contract", "Type", "log_day").agg(F.sum("TotalDuration").alias("TotalDuration"))
 
 
-def _type_total(type_name: str, condition: Column | None = None) -> Column:
-    cond = F.col("Type") == type_name
-    if condition is not None:
-        cond = cond & condition
-    return F.coalesce(F.sum(F.when(cond, F.col("TotalDuration"))), F.lit(0).cast("bigint"))
+def type_total_columns(condition: str | None = None, suffix: str = "") -> list[Column]:
+    """Zero-filled seconds per content type, one aggregate column per type, alphabetical.
 
-
-def type_total_columns(condition: Column | None = None, suffix: str = "") -> list[Column]:
-    """Zero-filled seconds per content type, one aggregate column per type, alphabetical."""
-    return [_type_total(t, condition).alias(column_name(t) + suffix) for t in ALPHABETICAL]
+    ``condition`` is an optional SQL predicate that a row must also meet to count.
+    """
+    extra = f" AND ({condition})" if condition else ""
+    return [
+        F.expr(f"coalesce(sum(CASE WHEN Type = {lit(t)}{extra} THEN TotalDuration END), 0L)").alias(column_name(t) + suffix)
+        for t in ALPHABETICAL
+    ]
 
 
-def _mask_columns(day: Column, n_days: int) -> list[Column]:
-    """One ``bit_or`` per (content type, 64-day word) of ``1 << day``; ``day`` is 0-based."""
+def _mask_columns(day: str, n_days: int) -> list[Column]:
+    """One ``bit_or`` per (content type, 64-day word) of ``1 << day``; column ``day`` is 0-based."""
     words = max(1, math.ceil(n_days / 64))
-    one = F.lit(1).cast("bigint")
+    d = ref(day)
     cols = []
     for t_i, t in enumerate(ALPHABETICAL):
-        is_type = F.col("Type") == t
         for w in range(words):
-            cond = is_type if words == 1 else is_type & (F.floor(day / 64) == w)
-            bit = F.call_function("shiftleft", one, day if words == 1 else day - w * 64)
-            cols.append(F.bit_or(F.when(cond, bit)).alias(f"_days_{t_i}_{w}"))
+            in_word = "" if words == 1 else f" AND {d} >= {w * 64} AND {d} < {(w + 1) * 64}"
+            expr = f"bit_or(CASE WHEN Type = {lit(t)}{in_word} THEN shiftleft(1L, {d} - {w * 64}) END)"
+            cols.append(F.expr(expr).alias(f"_days_{t_i}_{w}"))
     return cols
 
 
@@ -98,12 +98,10 @@ def profile_totals(
         return staged.groupBy(*keys).agg(
             *totals, F.count_distinct(F.col("Type"), F.col("_day")).cast("bigint").alias("Log_count")
         )
-    masks = _mask_columns(F.col("_day"), n_days)
+    masks = _mask_columns("_day", n_days)
     mask_names = [f"_days_{t_i}_{w}" for t_i in range(len(ALPHABETICAL)) for w in range(words)]
+    log_count = F.expr(" + ".join(f"coalesce(bit_count({m}), 0)" for m in mask_names)).cast("bigint")
     agg = staged.groupBy(*keys).agg(*totals, *masks)
-    log_count = F.lit(0).cast("bigint")
-    for m in mask_names:
-        log_count = log_count + F.coalesce(F.bit_count(F.col(m)), F.lit(0)).cast("bigint")
     return agg.select(*keys, *TYPE_COLUMNS, log_count.alias("Log_count"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from viewtrend.functions.content import ALL_CODES, is_mapped_code
 from viewtrend.functions.dates import DayLike, check_range, month_start
 from viewtrend.functions.labels import activity_tier, change_flag, transition_label
+from viewtrend.functions.sql import lit
 from viewtrend.operators import viewing as ops
 from viewtrend.sources.tables import lift_envelope, read_watch_log
 
@@ -87,21 +88,21 @@ def viewing_interest_change(
     """Per contract, whether its favourite content type changed between two periods."""
     f, s = check_range(first), check_range(second)
     views = ops.usable_views(read_watch_log(spark, tables_dir, [f, s]))
-    in_first = F.col("log_day").between(F.lit(f[0]), F.lit(f[1]))
-    in_second = F.col("log_day").between(F.lit(s[0]), F.lit(s[1]))
+    in_first = f"log_day BETWEEN {lit(f[0])} AND {lit(f[1])}"
+    in_second = f"log_day BETWEEN {lit(s[0])} AND {lit(s[1])}"
     agg = views.groupBy("Contract").agg(
         *ops.type_total_columns(in_first, "_1"),
         *ops.type_total_columns(in_second, "_2"),
-        F.max(in_first).alias("_in_1"),
-        F.max(in_second).alias("_in_2"),
+        F.expr(f"max({in_first})").alias("_in_1"),
+        F.expr(f"max({in_second})").alias("_in_2"),
     )
-    a, b = ops.favourite_type("_1"), ops.favourite_type("_2")
-    return agg.where(F.col("_in_1") & F.col("_in_2")).select(
-        "Contract",
-        a.alias("most_watch_first"),
-        b.alias("most_watch_second"),
-        change_flag(a, b).alias("Trending_type"),
-        transition_label(a, b).alias("Previous"),
+    favourites = agg.where(F.col("_in_1") & F.col("_in_2")).select(
+        "Contract", ops.favourite_type("_1").alias("most_watch_first"), ops.favourite_type("_2").alias("most_watch_second")
+    )
+    return favourites.select(
+        "*",
+        change_flag("most_watch_first", "most_watch_second").alias("Trending_type"),
+        transition_label("most_watch_first", "most_watch_second").alias("Previous"),
     )
 
 
