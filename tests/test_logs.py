@@ -33,7 +33,8 @@ def test_sessions_do_not_depend_on_bucket_width(spark, tables_dir):
     from viewtrend.operators.sessions import sessionize
     from viewtrend.operators.quality import dedupe
 
-    events = dedupe(spark.read.parquet(f"{tables_dir}/search_log.parquet").where("user_id IS NOT NULL"), "event_id")
-    a = sorted(spark_rows(sessionize(events, bucket_seconds=600)), key=repr)
-    b = sorted(spark_rows(sessionize(events, bucket_seconds=7 * 86400)), key=repr)
-    assert a == b
+    raw = spark.read.parquet(f"{tables_dir}/search_log.parquet").where("user_id IS NOT NULL")
+    a = sorted(spark_rows(sessionize(raw, bucket_seconds=600)), key=repr)
+    b = sorted(spark_rows(sessionize(raw, bucket_seconds=7 * 86400)), key=repr)
+    c = sorted(spark_rows(sessionize(dedupe(raw, "event_id"), bucket_seconds=3600, event_id=None)), key=repr)
+    assert a == b == c

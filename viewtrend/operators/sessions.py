@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtrend.session import checkpoint_root
+
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -28,21 +30,32 @@ def sessionize(
     user: str = "user_id",
     time: str = "event_time",
     item: str = "keyword",
+    event_id: str | None = "event_id",
 ) -> DataFrame:
     """One row per session: user, session_start, session_end, searches, keywords.
 
     An event starts a new session when it follows the previous event of the same user by
-    ``gap_seconds`` or more.  ``events`` must already hold each event once.
+    ``gap_seconds`` or more.  With ``event_id``, repeated copies of an event (same id, same
+    user and time) count once: they sit next to each other in the (user, bucket) sort and the
+    later copies are dropped there, so de-duplication costs no shuffle of its own.  Without
+    it, ``events`` must already hold each event once.
     """
     gap = gap_seconds * 1_000_000
-    e = events.select(user, time, item).withColumn("_t", micros(time))
+    cols = [user, time, item] + ([event_id] if event_id else [])
+    e = events.select(*cols).withColumn("_t", micros(time))
     e = e.withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
-    local_w = Window.partitionBy(user, "_b").orderBy("_t")
+    if event_id:
+        order = Window.partitionBy(user, "_b").orderBy("_t", event_id)
+        repeat = F.coalesce(F.lag(event_id).over(order) == F.col(event_id), F.lit(False))
+        e = e.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_repeat")
+    local_w = Window.partitionBy(user, "_b").orderBy("_t", *([event_id] if event_id else []))
     prev = F.lag("_t").over(local_w)
     e = e.withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev >= gap), 1).otherwise(0))
     e = e.withColumn("_local", F.sum("_new").over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
 
     # Per local session and item: the only event-level aggregate; everything after works on it.
+    # Both the stitching and the final counts read it, so it is checkpointed once rather than
+    # recomputed (with a second shuffle of all events) for each of them.
     per_item = e.groupBy(user, "_b", "_local", item).agg(
         F.min("_t").alias("_s"),
         F.max("_t").alias("_e"),
@@ -50,6 +63,8 @@ def sessionize(
         F.max(time).alias("_end"),
         F.count(F.lit(1)).alias("_n"),
     )
+    checkpoint_root(events.sparkSession)
+    per_item = per_item.checkpoint()
     local = per_item.groupBy(user, "_b", "_local").agg(
         F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.min("_start").alias("_start")
     )

@@ -65,9 +65,7 @@ def late_arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Per-user search sessions split by at least ``gap_minutes`` of silence."""
     search = read_search_log(spark, tables_dir).where(F.col("user_id").isNotNull())
-    # Copies of an event are identical rows, so distinct rows of these columns are the events.
-    events = search.select("event_id", "user_id", "event_time", "keyword").distinct()
-    return sessionize(events, gap_seconds=gap_minutes * 60)
+    return sessionize(search, gap_seconds=gap_minutes * 60, event_id="event_id")
 
 
 # --- DuckDB statements of the same results, over views named after the tables -------------
