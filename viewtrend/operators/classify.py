@@ -13,15 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtrend.session import checkpoint_root
+
 
 def predict_genres(counts: DataFrame, labels: DataFrame) -> DataFrame:
     """Predict a genre per keyword.
 
-    ``counts``: (user, keyword, n) searches per searcher and keyword.
+    ``counts``: (user, keyword, n) searches per searcher and keyword.  It is read several
+    times, so it is checkpointed once.
     ``labels``: (keyword, genre) training labels, one genre per keyword, non-null.
     Result: keyword, genre (never NULL: keywords without any scored genre take the most
     common training genre), score.
     """
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint()
     c = counts.join(labels, "keyword", "left")
     profile = c.where(F.col("genre").isNotNull()).groupBy("user", "genre").agg(F.sum("n").alias("ug"))
     totals = profile.groupBy("user").agg(F.sum("ug").alias("ut"))

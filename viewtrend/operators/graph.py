@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtrend.session import checkpoint_root
+
 # Largest number of keywords per bucket when a basket's pairs are enumerated.
 PAIR_BUCKET_SIZE = 64
 
@@ -38,6 +40,9 @@ def cosearch_pairs(members: DataFrame, bucket_size: int = PAIR_BUCKET_SIZE) -> D
     keyed = rows.select("user", "day", "item", "_b", other).select(
         "user", "day", "item", "_b", F.least("_b", "_c").alias("_lo"), F.greatest("_b", "_c").alias("_hi")
     )
+    # Both sides of the self-join read the same rows; checkpointing them computes them once.
+    checkpoint_root(members.sparkSession)
+    keyed = keyed.checkpoint()
     a, b = keyed.alias("a"), keyed.alias("b")
     joined = a.join(
         b,
@@ -63,6 +68,7 @@ def connected_components(members: DataFrame, max_rounds: int | None = None, chec
     error rather than a partial answer).  Labels are checkpointed to the session's checkpoint
     folder between rounds, which keeps the plan short and the job restartable.
     """
+    checkpoint_root(members.sparkSession)
     m = members.select(F.concat_ws("\u0001", F.col("user"), F.col("day").cast("string")).alias("basket"), "item")
     m = m.checkpoint()
     labels = m.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
@@ -95,6 +101,7 @@ def spread_labels(members: DataFrame, seeds: DataFrame, max_rounds: int | None =
     ``max_rounds`` rounds when given (items further away then stay unlabelled).  Result: item,
     label, share (its label's share of the votes) and round (1 for direct neighbours of seeds).
     """
+    checkpoint_root(members.sparkSession)
     m = members.select(F.concat_ws("\u0001", F.col("user"), F.col("day").cast("string")).alias("basket"), "item").checkpoint()
     known = seeds.select("item", "label").withColumn("round", F.lit(0)).withColumn("share", F.lit(1.0)).checkpoint()
     round_no = 0

@@ -14,7 +14,6 @@ from viewtrend.operators import search as search_ops
 from viewtrend.operators.classify import predict_genres
 from viewtrend.operators.joins import join_dimension
 from viewtrend.plans.search import PERIODS
-from viewtrend.session import checkpoint_root
 from viewtrend.sources.tables import read_dictionary, read_search_log
 
 
@@ -39,7 +38,6 @@ def keyword_cosearch_pairs(spark: SparkSession, tables_dir: str, ranges: Sequenc
 
 def keyword_cosearch_components(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange] = PERIODS) -> DataFrame:
     """Connected groups of co-searched keywords: smallest keyword of the group and its size."""
-    checkpoint_root(spark)
     comps = graph.connected_components(_members(spark, tables_dir, ranges))
     return comps.select(F.col("item").alias("keyword"), "component", "size")
 
@@ -53,7 +51,6 @@ def keyword_genre_propagation(
     smallest).  Result: keyword, suggested genre, share of the votes it won, and the round in
     which it was reached (1 = searched together with a labelled keyword).
     """
-    checkpoint_root(spark)
     seeds = _training_labels(spark, tables_dir).select(F.col("keyword").alias("item"), F.col("genre").alias("label"))
     spread = graph.spread_labels(_members(spark, tables_dir, ranges), seeds, max_rounds)
     return spread.select(F.col("item").alias("keyword"), F.col("label").alias("genre"), "share", F.col("round").cast("int"))

@@ -178,19 +178,21 @@ def monthly_contract_retention(spark: SparkSession, tables_dir: str) -> DataFram
     month, and how many did not watch the month before.
 
     Months are those present in the whole log; the last month's ``retained`` and the first
-    month's ``new_contracts`` describe months outside the log and are NULL.  Work is one
-    distinct (contract, month) set joined to itself on contract, so a busy contract
-    contributes one row per month.
+    month's ``new_contracts`` describe months outside the log and are NULL.  One scan: each
+    contract's set of active months (at most the months of the log, however busy the
+    contract) is gathered once, and every month is then checked against its neighbours.
     """
     views = ops.usable_views(read_watch_log(spark, tables_dir))
-    active = views.select("Contract", month_start("log_day").alias("month_start")).distinct()
-    nxt = active.select("Contract", F.add_months("month_start", -1).alias("month_start"), F.lit(1).alias("_next"))
-    prv = active.select("Contract", F.add_months("month_start", 1).alias("month_start"), F.lit(1).alias("_prev"))
-    flagged = active.join(nxt, ["Contract", "month_start"], "left").join(prv, ["Contract", "month_start"], "left")
-    per_month = flagged.groupBy("month_start").agg(
+    months = views.groupBy("Contract").agg(F.collect_set(month_start("log_day")).alias("_months"))
+    per_contract_month = months.select(F.explode("_months").alias("month_start"), "_months").select(
+        "month_start",
+        F.array_contains("_months", F.add_months("month_start", 1)).alias("_next"),
+        F.array_contains("_months", F.add_months("month_start", -1)).alias("_prev"),
+    )
+    per_month = per_contract_month.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("active_contracts"),
-        F.count("_next").alias("retained"),
-        F.count(F.when(F.col("_prev").isNull(), 1)).alias("new_contracts"),
+        F.count(F.when(F.col("_next"), 1)).alias("retained"),
+        F.count(F.when(~F.col("_prev"), 1)).alias("new_contracts"),
     )
     # One row per month, so a window over all rows is bounded by the span of the log.
     every_month = Window.partitionBy()
