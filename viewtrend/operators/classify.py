@@ -2,9 +2,10 @@
 
 Each searcher has a genre profile: how their submitted searches of labelled keywords spread
 over genres.  A keyword's score for a genre is the sum, over its searchers and weighted by
-how often they searched it, of their profile share of that genre.  The keyword's own label is
-removed from every profile it appears in before scoring (leave-one-out), so a listed keyword
-is predicted without its own label.  Everything is joins and grouped sums; the widest row
+how often they searched it, of their profile share of that genre, divided by the square root
+of the genre's share of all profiles so that common genres do not win by prevalence alone.
+The keyword's own label is removed from every profile it appears in before scoring
+(leave-one-out), so a listed keyword is predicted without its own label.  Everything is joins and grouped sums; the widest row
 fan-out is a searcher's (keyword) rows times their genres.
 """
 
@@ -36,7 +37,14 @@ def predict_genres(counts: DataFrame, labels: DataFrame) -> DataFrame:
     rows = rows.select(
         "keyword", F.col("g").alias("genre"), F.try_divide(F.col("n") * (F.col("ug") - own), loo_total).alias("w")
     ).where(F.col("w") > 0)
-    scores = rows.groupBy("keyword", "genre").agg(F.sum("w").alias("score"))
+    # Divide by each genre's share of all profile mass (square root), so a genre that fills
+    # every profile does not win by prevalence alone.
+    prevalence = profile.groupBy(F.col("genre").alias("g2")).agg(F.sum("ug").alias("gm"))
+    scores = (
+        rows.groupBy("keyword", "genre").agg(F.sum("w").alias("raw"))
+        .join(prevalence, F.col("genre") == F.col("g2"))
+        .select("keyword", "genre", (F.col("raw") / F.sqrt(F.col("gm"))).alias("score"))
+    )
     best = scores.groupBy("keyword").agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("genre"))).alias("_w"))
     prior = labels.groupBy("genre").agg(F.count(F.lit(1)).alias("k"))
     top = prior.orderBy(F.col("k").desc(), F.col("genre").asc()).select("genre").limit(1)
