@@ -17,14 +17,14 @@ from viewtrend.plans.search import PERIODS
 from viewtrend.sources.tables import read_dictionary, read_search_log
 
 
-def submitted_keywords(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange]) -> DataFrame:
+def _submitted_keywords(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange]) -> DataFrame:
     """Submitted searches of the ranges with a non-null keyword, keyword lower-cased."""
     search = search_ops.submitted(read_search_log(spark, tables_dir, ranges)).where(F.col("keyword").isNotNull())
     return search.withColumn("keyword", lowercase_keyword("keyword"))
 
 
 def _members(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange]) -> DataFrame:
-    search = submitted_keywords(spark, tables_dir, ranges).where(
+    search = _submitted_keywords(spark, tables_dir, ranges).where(
         (F.col("keyword") != "") & F.col("user_id").isNotNull() & (F.col("user_id") != "")
     )
     return graph.baskets(search)
@@ -67,7 +67,7 @@ def keyword_genre_classifier(spark: SparkSession, tables_dir: str, ranges: Seque
 
     Listed keywords are predicted without their own label (leave-one-out).
     """
-    search = submitted_keywords(spark, tables_dir, ranges)
+    search = _submitted_keywords(spark, tables_dir, ranges)
     counts = search.groupBy(F.col("user_id").alias("user"), "keyword").agg(F.count(F.lit(1)).alias("n"))
     labels = _training_labels(spark, tables_dir)
     predicted = predict_genres(counts, labels)
