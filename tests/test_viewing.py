@@ -22,6 +22,7 @@ CASES = [
     (plans.taste_combination_counts, plans.TASTE_COMBINATION_COUNTS_SQL),
     (plans.activeness_by_most_watch, plans.ACTIVENESS_BY_MOST_WATCH_SQL),
     (plans.monthly_contract_retention, plans.MONTHLY_CONTRACT_RETENTION_SQL),
+    (plans.contract_devices, plans.CONTRACT_DEVICES_SQL),
 ]
 
 

@@ -173,6 +173,22 @@ def approx_daily_active_contracts(spark: SparkSession, tables_dir: str, rsd: flo
     )
 
 
+def contract_devices(spark: SparkSession, tables_dir: str, start: DayLike = APRIL[0], end: DayLike = APRIL[1]) -> DataFrame:
+    """Per contract: distinct devices (MAC addresses) with usable viewing, records and seconds.
+
+    Many devices on one contract point at shared, showroom or reseller contracts.  Usable
+    records as in the profile (mapped code, real contract); NULL MACs are not devices.
+    """
+    s, e = check_range((start, end))
+    lifted = lift_envelope(read_watch_log(spark, tables_dir, [(s, e)]))
+    usable = lifted.where(is_mapped_code("AppName") & F.col("Contract").isNotNull() & (F.col("Contract") != "0"))
+    return usable.groupBy("Contract").agg(
+        F.count_distinct("Mac").alias("devices"),
+        F.count(F.lit(1)).alias("records"),
+        F.sum("TotalDuration").alias("total_duration"),
+    )
+
+
 def monthly_contract_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar month: contracts with usable viewing, how many of them watch again the next
     month, and how many did not watch the month before.
@@ -349,3 +365,12 @@ SELECT month_start, active_contracts,
        CASE WHEN month_start <> (SELECT min(month_start) FROM s) THEN new_contracts END AS new_contracts
 FROM s
 """
+
+CONTRACT_DEVICES_SQL = f"""
+SELECT _source.Contract AS Contract, COUNT(DISTINCT _source.Mac) AS devices, COUNT(*) AS records,
+       CAST(SUM(_source.TotalDuration) AS BIGINT) AS total_duration
+FROM watch_log
+WHERE _source IS NOT NULL AND {APRIL_FILTER} AND _source.Contract <> '0'
+  AND _source.AppName IN ({", ".join(repr(c) for c in ALL_CODES)})
+GROUP BY 1
+"""
