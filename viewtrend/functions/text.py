@@ -24,4 +24,4 @@ def nfc(texts: pd.Series) -> pd.Series:
 
 def fold_spaces(text: Column) -> Column:
     """Trim white space at both ends and collapse inner runs of white space to one space."""
-    return F.regexp_replace(F.regexp_replace(text, r"^\s+|\s+$", ""), r"\s+", " ")
+    return F.regexp_replace(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtrend.operators import components
 from viewtrend.session import checkpoint_root
 
 # Largest number of keywords per bucket when a basket's pairs are enumerated.
@@ -59,34 +60,16 @@ def cosearch_pairs(members: DataFrame, bucket_size: int = PAIR_BUCKET_SIZE) -> D
     )
 
 
-def connected_components(members: DataFrame, max_rounds: int | None = None, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(members: DataFrame) -> DataFrame:
     """Per item: the smallest item of its component (binary order) and the component size.
 
-    Minimum-label propagation over the bipartite membership graph: each round a basket takes
-    the smallest label among its items and each item the smallest label among its baskets.
-    Rounds stop when no label changes (``max_rounds``, if given, turns a longer run into an
-    error rather than a partial answer).  Labels are checkpointed to the session's checkpoint
-    folder between rounds, which keeps the plan short and the job restartable.
+    Every item of a basket is linked to the basket's smallest item, which takes one row per
+    membership; the links then go through star contraction (``operators.components``).
     """
-    checkpoint_root(members.sparkSession)
-    m = members.select(F.concat_ws("\u0001", F.col("user"), F.col("day").cast("string")).alias("basket"), "item")
-    m = m.checkpoint()
-    labels = m.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    round_no = 0
-    while True:
-        basket_min = m.join(labels, "item").groupBy("basket").agg(F.min("label").alias("blabel"))
-        item_min = m.join(basket_min, "basket").groupBy("item").agg(F.min("blabel").alias("new"))
-        updated = labels.join(item_min, "item", "left").select(
-            "item", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"), F.col("label").alias("_old")
-        )
-        updated = updated.checkpoint() if (round_no + 1) % checkpoint_every == 0 else updated
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("item", "label")
-        round_no += 1
-        if changed == 0:
-            break
-        if max_rounds is not None and round_no >= max_rounds:
-            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    lowest = members.groupBy("user", "day").agg(F.min("item").alias("lowest"))
+    links = members.join(lowest, ["user", "day"]).select("item", "lowest").distinct()
+    found = components.connected_components(links, "item", "lowest").withColumnRenamed("node", "item")
+    labels = members.select("item").distinct().join(found, "item", "left").select("item", F.coalesce("component", "item").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("item", F.col("label").alias("component"), "size")
 

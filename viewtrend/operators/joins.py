@@ -1,35 +1,14 @@
-"""Joins against small dimension tables."""
+"""Joins against dimension tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
 
+def join_dimension(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a dimension without a hint.
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Runs one small job that stops reading after ``max_rows + 1`` rows, so the check costs
-    little even when the table turns out to be large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``facts`` to a dimension, broadcasting the dimension only when its size is proven small.
-
-    A dimension above the bound is joined with an ordinary shuffle join, which adaptive
-    execution may still turn into a broadcast once it has measured the real sizes.
+    Spark broadcasts the dimension where its size in bytes allows it, by its statistics or, with
+    adaptive execution, by what it measured; a larger one is joined by a shuffle.
     """
-    if has_at_most(dimension, max_broadcast_rows):
-        return facts.join(F.broadcast(dimension), on, how)
     return facts.join(dimension, on, how)

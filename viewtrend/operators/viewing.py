@@ -29,10 +29,6 @@ from viewtrend.sources.tables import lift_envelope
 
 TYPE_COLUMNS: tuple[str, ...] = tuple(column_name(t) for t in ALPHABETICAL)
 
-# Beyond this many 64-day words per content type the activity count falls back to an exact
-# distinct count; every range up to about 5 years stays on the bitmap path.
-MAX_BITMAP_WORDS = 30
-
 
 def usable_views(watch_log: DataFrame) -> DataFrame:
     """Lifted viewing rows with a mapped code and a real contract, labelled with ``Type``.
@@ -94,10 +90,6 @@ def profile_totals(
         return views.groupBy(*keys).agg(*totals)
     words = max(1, math.ceil(n_days / 64))
     staged = views.select(*keys, "Type", "TotalDuration", day_index.cast("int").alias("_day"))
-    if words > MAX_BITMAP_WORDS:
-        return staged.groupBy(*keys).agg(
-            *totals, F.count_distinct(F.col("Type"), F.col("_day")).cast("bigint").alias("Log_count")
-        )
     masks = _mask_columns("_day", n_days)
     mask_names = [f"_days_{t_i}_{w}" for t_i in range(len(ALPHABETICAL)) for w in range(words)]
     log_count = F.expr(" + ".join(f"coalesce(bit_count({m}), 0)" for m in mask_names)).cast("bigint")

@@ -2,7 +2,8 @@
 
 Spark's CSV defaults lose data: the writer trims surrounding spaces and the reader turns a
 quoted empty field into NULL.  These helpers keep spaces on both sides and read with a NULL
-marker that never occurs, so an unquoted empty field is NULL and a quoted one is ''.
+marker that never occurs, so an unquoted empty field is NULL and a quoted one is ''.  A quote
+inside a field is doubled, as other CSV tools expect, and fields may hold line breaks.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "encoding": "UTF-8"}
 _READ_NULL = "\u0000"
 
 
@@ -27,14 +28,14 @@ def write_csv(
     Rows keep the DataFrame's partition order: part files are numbered in that order.
     """
     out = df.withColumnsRenamed(column_names) if column_names else df
-    out.write.mode(mode).options(header=header, encoding="UTF-8", **_KEEP_SPACES).csv(path)
+    out.write.mode(mode).options(header=header, **_VERBATIM).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read a folder written by :func:`write_csv` with a declared schema (columns by position)."""
     return (
         spark.read.schema(schema)
-        .options(header=header, encoding="UTF-8", nullValue=_READ_NULL, **_KEEP_SPACES)
+        .options(header=header, nullValue=_READ_NULL, multiLine=True, **_VERBATIM)
         .csv(path)
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,15 @@ def write_by_day(df: DataFrame, path: str, day: str = "log_day", files_per_day:
     )
 
 
+def replace_days(df: DataFrame, path: str, days: Sequence[dt.date], day: str = "log_day", files_per_day: int | None = None) -> None:
+    """Write ``df`` like :func:`write_by_day` and empty those of ``days`` that it has no rows for."""
+    write_by_day(df, path, day, files_per_day)
+    filled = {r[0] for r in df.select(day).distinct().collect()}
+    empty = df.sparkSession.createDataFrame([], df.drop(day).schema)
+    for missing in sorted(set(days) - filled):
+        empty.write.mode("overwrite").parquet(f"{path}/{day}={missing:%Y-%m-%d}")
+
+
 def shape_output(df: DataFrame, num_files: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """Arrange partitions before a write.
 

@@ -99,6 +99,6 @@ def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(DICTIONARY)
         .options(header=True, encoding="UTF-8", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .option("nullValue", "\u0000")
+        .options(nullValue="\u0000", escape='"', multiLine=True)
         .csv(path)
     )
