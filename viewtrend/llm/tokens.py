@@ -17,6 +17,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from viewtrend.llm.files import committed, mapped
 from viewtrend.llm.text import slices, small_batches
 
 # Pieces whose token ids a worker remembers.
-CACHE_PIECES = 800_000
+CACHE_PIECES = 1_600_000
 
 # White space in a row, and characters that Python takes for white space and Unicode does not.
 _UNUSUAL = re.compile(r"\s\s|[\x1c-\x1f]")
@@ -56,11 +57,12 @@ class Encoder:
         before = config["pre_tokenizer"] or {}
         self.cuts = config["normalizer"] is None and before.get("type") == "ByteLevel" and not before["add_prefix_space"]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.kind.itemsize == 2 else "I"
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.kind).tobytes() for e in found]
+        return [array(self.code, e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of type ``kind``."""
@@ -68,16 +70,22 @@ class Encoder:
             return self._encode(texts)
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
-        unusual = [bool(_UNUSUAL.search(t)) for t in texts]
-        pieces = [[t] if odd else t.replace(" ", "\x1f ").split("\x1f") for t, odd in zip(texts, unusual)]
-        found = [list(map(self.known.get, own)) for own in pieces]
-        new = {p for own, ids, odd in zip(pieces, found, unusual) if None in ids and not odd for p, i in zip(own, ids) if i is None}
-        parts = {p: _JOINT.split(p) for p in new}
+        unusual = [t for t in texts if _UNUSUAL.search(t)]
+        whole = dict(zip(unusual, self._encode(unusual)))
+        pieces, ends = [], [0]
+        for text in texts:
+            if text not in whole:
+                pieces += text.replace(" ", "\x1f ").split("\x1f")
+            ends.append(len(pieces))
+        found = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        parts = {p: _JOINT.split(p) for p in {pieces[i] for i in missing}}
         unseen = list({x for own in parts.values() for x in own if x not in self.known})
         self.known.update(zip(unseen, self._encode(unseen)))
-        self.known.update((p, b"".join(map(self.known.__getitem__, own))) for p, own in parts.items() if len(own) > 1)
-        whole = iter(self._encode([t for t, odd in zip(texts, unusual) if odd]))
-        return [next(whole) if odd else b"".join(map(self.known.__getitem__, p) if None in ids else ids) for p, ids, odd in zip(pieces, found, unusual)]
+        self.known.update((p, b"".join([self.known[x] for x in own])) for p, own in parts.items() if len(own) > 1)
+        for i in missing:
+            found[i] = self.known[pieces[i]]
+        return [whole[t] if t in whole else b"".join(found[a:b]) for t, a, b in zip(texts, ends, ends[1:])]
 
 
 def _encoder(path: str) -> Encoder:
