@@ -36,6 +36,17 @@ def keyword_cosearch_pairs(spark: SparkSession, tables_dir: str, ranges: Sequenc
     return pairs.select(F.col("item_a").alias("keyword_a"), F.col("item_b").alias("keyword_b"), "support", "users")
 
 
+def keyword_pair_lift(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange] = PERIODS) -> DataFrame:
+    """Co-searched keyword pairs with their lift: support over what independent searching would give."""
+    members = _members(spark, tables_dir, ranges)
+    baskets = members.select("user", "day").distinct().count()
+    held = members.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    a, b = (held.select(F.col("item").alias(f"item_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    pairs = graph.cosearch_pairs(members).join(a, "item_a").join(b, "item_b")
+    lift = F.col("support") * F.lit(float(baskets)) / (F.col("n_a") * F.col("n_b"))
+    return pairs.select(F.col("item_a").alias("keyword_a"), F.col("item_b").alias("keyword_b"), "support", lift.alias("lift"))
+
+
 def keyword_cosearch_components(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange] = PERIODS) -> DataFrame:
     """Connected groups of co-searched keywords: smallest keyword of the group and its size."""
     comps = graph.connected_components(_members(spark, tables_dir, ranges))
@@ -89,3 +100,12 @@ SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, COUNT(*) AS support, COUN
 FROM m a JOIN m b ON a.user_id = b.user_id AND a.log_day = b.log_day AND a.keyword < b.keyword
 GROUP BY 1, 2
 """
+
+KEYWORD_PAIR_LIFT_SQL = KEYWORD_COSEARCH_PAIRS_SQL.split("SELECT a.keyword")[0].rstrip() + """,
+k AS (SELECT keyword, COUNT(*) AS n FROM m GROUP BY keyword),
+p AS (SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, COUNT(*) AS support
+      FROM m a JOIN m b ON a.user_id = b.user_id AND a.log_day = b.log_day AND a.keyword < b.keyword GROUP BY 1, 2)
+SELECT keyword_a, keyword_b, support,
+       support * CAST((SELECT COUNT(*) FROM (SELECT DISTINCT user_id, log_day FROM m)) AS DOUBLE) / (x.n * y.n) AS lift
+FROM p JOIN k x ON x.keyword = keyword_a JOIN k y ON y.keyword = keyword_b
+"""
