@@ -26,7 +26,7 @@ from viewtrend.session import Scratch
 MAX_COPIES = 2
 
 # Words of one source among which documents are chosen together.
-CHUNK_WORDS = 20_000_000
+CHUNK_WORDS = 500_000
 
 # Every source has a weight and a target, which are kept on the driver.
 MAX_SOURCES = 1_000_000
