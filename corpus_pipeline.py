@@ -15,8 +15,14 @@ from viewtrend.session import Scratch, work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language can be told: texts that are NULL or without any letter go."""
-    found = language.identify(docs, language.train(docs))
+    """Documents whose language can be told: texts that are NULL or without any letter go.
+
+    If no document is labelled there is no language to tell, and the same texts go.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return language.with_letters(docs)
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 

@@ -1,0 +1,15 @@
+"""Stages of the corpus pipeline: what each keeps."""
+
+from __future__ import annotations
+
+import pytest
+
+import corpus_pipeline
+
+
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_language_stage_drops_only_texts_without_letters(spark, lang):
+    texts = ["the house", None, "", " 12 !", "é", "the dog"]
+    docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]

@@ -131,3 +131,14 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     schema = docs.select(*names).schema.add("lang_pred", "string").add("score", "double")
     return docs.select(*names).mapInArrow(predict, schema)
+
+
+def with_letters(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter; this needs no model."""
+    small_batches(docs.sparkSession)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text, _SLICE_BYTES):
+            yield batch.filter(pa.array(_grams(batch[text].cast(pa.binary()).to_pylist())[2]))
+
+    return docs.mapInArrow(keep, docs.schema)
