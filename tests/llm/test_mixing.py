@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from viewtrend.llm import mixing
 
@@ -73,6 +74,17 @@ def test_mixture(docs):
     assert set(words) == set(range(5))
 
 
+def test_documents_larger_than_a_chunk_are_balanced_by_others(spark):
+    """Each source has one document of two million words and 3,000 of a thousand."""
+    sizes = F.when(F.col("id") < 4, 2_000_000).otherwise(1000).cast("int")
+    docs = spark.range(12_004).select(F.col("id").alias("doc_id"), (F.col("id") % 4).cast("string").alias("source"), F.repeat(F.lit("w "), sizes).alias("text"))
+    got = mixing.mixture(docs, lambda names: dict.fromkeys(names, 1), 0.6).groupBy("source_size", "target", F.col("doc_id") % 4).agg(F.sum("taken").alias("taken"))
+    rows = got.collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert abs(r.taken - r.target) <= 0.01 * r.target
+
+
 def test_rows_agree_for_any_split(docs):
     runs = [sorted(map(str, mixing.mixture(d, weigh, 1.5).collect())) for d in (docs, docs.repartition(7).select("source", "text", "doc_id"))]
     assert runs[0] == runs[1]

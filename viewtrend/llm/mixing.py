@@ -25,9 +25,14 @@ from viewtrend.session import Scratch
 # Most times that the mixture takes one document.
 MAX_COPIES = 2
 
-# Words of one source among which documents are chosen together.
+# Words of one source among which documents are chosen together, at least.
 CHUNK_WORDS = 500_000
 
+# A document is long if it makes up more than one in so many words of a chunk, and of its source
+# more than one in MAX_LONG; so no source has more long documents than that.
+LONG_SHARE = 50
+MAX_LONG = 1_000_000
+
 # Every source has a weight and a target, which are kept on the driver.
 MAX_SOURCES = 1_000_000
 
@@ -90,6 +95,11 @@ def permuted(block: np.ndarray, count: np.ndarray, seed: int) -> np.ndarray:
     return place
 
 
+def long_size(source_size: int) -> int:
+    """Words above which a document of a source of this size is long."""
+    return max(CHUNK_WORDS // LONG_SHARE, source_size // MAX_LONG)
+
+
 def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Times that each document is taken; rows come by chunk, large documents first.
 
@@ -141,19 +151,31 @@ def mixture(
     names = sorted(totals, key=lambda n: (n is None, n or ""))
     targets = target_sizes(totals, weigh(names), share * sum(totals.values()))
 
-    rows = [(n, i, totals[n], targets[n], targets[n] / max(1, totals[n]), 1 + totals[n] // CHUNK_WORDS) for i, n in enumerate(names)]
+    rows = [(n, i, totals[n], targets[n], targets[n] / max(1, totals[n]), long_size(totals[n])) for i, n in enumerate(names)]
     kind = sized.schema["name"].dataType.simpleString()
-    wanted = docs.sparkSession.createDataFrame(rows, f"wanted {kind}, source int, source_size long, target double, ratio double, chunks long")
+    wanted = docs.sparkSession.createDataFrame(rows, f"wanted {kind}, source int, source_size long, target double, ratio double, long long")
     dealt = sized.join(F.broadcast(wanted), F.col("name").eqNullSafe(F.col("wanted"))).select(
-        "id", "source", "size", "ratio", F.xxhash64("id", F.lit(seed)).alias("mixed"), "chunks"
-    )
-    dealt = dealt.withColumns(
-        {"chunk": F.pmod("mixed", "chunks"), "draw": F.pmod(F.xxhash64("mixed"), F.lit(1 << 30)) / F.lit(float(1 << 30))}
-    ).drop("chunks")
-    ordered = dealt.repartition("source", "chunk").sortWithinPartitions("source", "chunk", F.desc("size"), "mixed", "id")
-    chosen = ordered.mapInArrow(
-        _choose, f"id {sized.schema['id'].dataType.simpleString()}, source int, size long, mixed long, copies long"
+        "id", "source", "size", "ratio", "long", F.xxhash64("id", F.lit(seed)).alias("mixed")
     )
+    dealt = dealt.withColumn("draw", F.pmod(F.xxhash64("mixed"), F.lit(1 << 30)) / F.lit(float(1 << 30)))
+
+    def choose(rows: DataFrame) -> DataFrame:
+        ordered = rows.repartition("source", "chunk").sortWithinPartitions("source", "chunk", F.desc("size"), "mixed", "id")
+        return ordered.mapInArrow(
+            _choose, f"id {sized.schema['id'].dataType.simpleString()}, source int, size long, mixed long, copies long"
+        )
+
+    # Long documents are chosen first, for each source as a whole; the others share what is left of its target.
+    long = scratch.save(choose(dealt.where(F.col("size") > F.col("long")).withColumn("chunk", F.lit(0))), "long")
+    chosen_long = {r.source: r for r in long.groupBy("source").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()}
+    rest = []
+    for i, n in enumerate(names):
+        size, taken = (chosen_long[i].size, chosen_long[i].taken) if i in chosen_long else (0, 0)
+        ratio = min(float(MAX_COPIES), max(0.0, (targets[n] - taken) / max(1, totals[n] - size)))
+        rest.append((i, ratio, 1 + (totals[n] - size) // max(CHUNK_WORDS, LONG_SHARE * long_size(totals[n]))))
+    rest = docs.sparkSession.createDataFrame(rest, "source int, ratio double, chunks long")
+    others = dealt.where(F.col("size") <= F.col("long")).drop("ratio").join(F.broadcast(rest), "source")
+    chosen = choose(others.withColumn("chunk", F.pmod("mixed", "chunks"))).union(long)
     chosen = chosen.withColumns({f"take{i}": F.when(F.col("copies") > i, F.col("size")).otherwise(0) for i in range(MAX_COPIES)})
     takes = {f"take{i}": f"before{i}" for i in range(MAX_COPIES)}
     placed = scratch.save(running_totals(chosen, ["source", "mixed", "id"], takes, scratch), "placed")
