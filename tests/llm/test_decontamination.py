@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from viewtrend.llm import decontamination as d
@@ -22,6 +23,16 @@ def test_masks_hit_every_pattern_of_replaced_words(length):
         )
 
 
+@pytest.mark.parametrize("length", range(6, 13))
+def test_short_items_are_found_with_any_fifth_of_their_words_replaced(length):
+    item = [f"w{i}" for i in range(length)]
+    index = d.SeedIndex([" ".join(item), " ".join(f"v{i}" for i in range(20))])
+    changes = list(itertools.combinations(range(length), length // 5))
+    texts = ["a b " + " ".join("x" if i in places else w for i, w in enumerate(item)) + " c" for places in changes]
+    found = index.search(pa.array(texts))
+    assert found == {(i, 0): (length, length - length // 5, 2, 0) for i in range(len(texts))}
+
+
 def test_longest_agreement_by_brute_force():
     rng = random.Random(3)
     for _ in range(300):

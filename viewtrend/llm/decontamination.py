@@ -21,6 +21,10 @@ from viewtrend.llm.text import mix, slices, small_batches, word_hashes
 # Together they hit any 13 to 16 words of which up to a fifth, anywhere, were replaced.
 MASKS = ("111011", "11010010001", "100001000111")
 
+# With those above, they do the same for items of 6 to 12 words, and are used for these only.
+SHORT_MASKS = ("1111", "110011")
+SHORTEST_ITEM = 6
+
 # Shortest passage, in words, that counts as a copy, and the share of its words that must agree.
 MIN_WORDS = 13
 AGREEMENT = 0.8
@@ -64,6 +68,12 @@ class SeedIndex:
         self.words, self.counts = word_hashes(pa.array(texts, pa.string()))
         self.ends = np.cumsum(self.counts)
         found = [seeds(self.words, self.counts, mask) for mask in MASKS]
+        size = np.repeat(self.counts, self.counts)
+        short = (size >= SHORTEST_ITEM) & (size < MIN_WORDS)
+        self.masks = MASKS + SHORT_MASKS if short.any() else MASKS
+        for mask in self.masks[len(MASKS) :]:
+            h, at = seeds(self.words, self.counts, mask)
+            found.append((h[short[at]], at[short[at]]))
         hashes, at = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.at = hashes[order], at[order].astype(np.int32)
@@ -76,7 +86,7 @@ class SeedIndex:
         text = np.repeat(np.arange(len(counts)), counts)
         item = np.repeat(np.arange(len(self.counts)), self.counts)
         lines = [np.zeros((0, 3), np.int64)]
-        for mask in MASKS:
+        for mask in self.masks:
             h, at = seeds(words, counts, mask)
             maybe = self.filter[h >> self.shift]
             h, at = h[maybe], at[maybe]
@@ -131,8 +141,7 @@ def benchmark_copies(
     item_start (its first word, from 0) and item_copies (benchmark rows with the same text; the
     smallest item id stands for them).
 
-    Items of fewer than six words are too short to prove a copy and are left out; those of six
-    to twelve are found where they are unchanged.  NULL and empty texts match nothing.  Other
+    Items of fewer than six words are too short to prove a copy and are left out.  NULL and empty texts match nothing.  Other
     columns of both tables are not read.
     """
     small_batches(docs.sparkSession)
