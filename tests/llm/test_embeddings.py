@@ -63,3 +63,11 @@ def test_nothing_usable(spark):
     frame = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<double>")
     assert sorted(tuple(r) for r in embeddings.near_duplicate_vectors(frame).collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
     assert embeddings.near_duplicate_vectors(frame.where("false")).collect() == []
+
+
+def test_every_length_is_searched(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [2.0, 4.0]), (4, [1.0, 2.0, 0.0]), (5, [1.0, 2.0, 0.0]), (6, [1.0]), (7, None)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in embeddings.near_duplicate_vectors(frame).collect())
+    linked = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 1, 4, True), (5, 1, 4, False)]
+    assert got == [*linked, (6, 0, 6, True), (7, 0, 7, True)]

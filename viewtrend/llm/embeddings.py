@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -107,26 +108,8 @@ def _compare(group: dict[str, np.ndarray], turn: np.ndarray, threshold: float, v
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "links", "root"])
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, id: str = "vec_id", vector: str = "embedding", block: int = BLOCK, seed: int = 1
-) -> DataFrame:
-    """Link vectors whose cosine, in double precision, is at least ``threshold``.
-
-    Result, one row per vector: id, n_links (other vectors it is linked to), component_id (the
-    smallest id that links reach, its own included) and kept (whether that is its own).  No link
-    is below the threshold.  A pair at the threshold is missed with a chance of at most 0.1 %, a
-    closer one more rarely; equal vectors are always linked.
-
-    Vectors that are NULL, zero, or hold NULL or non-finite numbers link with nothing, nor do those
-    whose length is not the most common one.  ``id`` is a unique, non-null long.
-    """
-    spark = vectors.sparkSession
-    small_batches(spark, 4096)
-    scratch = Scratch(spark, "vectors")
-    kind = "<f4" if vectors.schema[vector].dataType.elementType.simpleString() == "float" else "<f8"
-    rows = vectors.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<float>" if kind == "<f4" else "array<double>").alias("v"))
-    sizes = rows.groupBy(F.size("v").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
-    size = sizes.n if sizes else 1
+def _link_length(rows: DataFrame, size: int, kind: str, threshold: float, block: int, seed: int, scratch: Scratch) -> DataFrame:
+    """Links among the vectors of length ``size``; other rows link with nothing."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,8 +170,36 @@ def near_duplicate_vectors(
         "vector", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "id").alias("component")
     )
     return packed.join(groups, "vector", "left").select(
-        F.col("id").alias(id),
+        "id",
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
         (F.coalesce("component", "id") == F.col("id")).alias("kept"),
     )
+
+
+def near_duplicate_vectors(
+    vectors: DataFrame, threshold: float = 0.9, id: str = "vec_id", vector: str = "embedding", block: int = BLOCK, seed: int = 1
+) -> DataFrame:
+    """Link vectors whose cosine, in double precision, is at least ``threshold``.
+
+    Result, one row per vector: id, n_links (other vectors it is linked to), component_id (the
+    smallest id that links reach, its own included) and kept (whether that is its own).  No link
+    is below the threshold.  A pair at the threshold is missed with a chance of at most 0.1 %, a
+    closer one more rarely; equal vectors are always linked.
+
+    Vectors that are NULL, zero, or hold NULL or non-finite numbers link with nothing.
+    Vectors of different lengths are not linked; each length is searched on its own.  ``id`` is a
+    unique, non-null long.
+    """
+    spark = vectors.sparkSession
+    small_batches(spark, 4096)
+    scratch = Scratch(spark, "vectors")
+    kind = "<f4" if vectors.schema[vector].dataType.elementType.simpleString() == "float" else "<f8"
+    rows = vectors.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<float>" if kind == "<f4" else "array<double>").alias("v"))
+    # A length that occurs once has nothing to link.  Rows of no listed length go with the first.
+    lengths = rows.groupBy(F.size("v").alias("n")).count().where("n > 0 and count > 1").orderBy(F.desc("count"), "n")
+    size, *others = [r.n for r in lengths.collect()] or [1]
+    parts = [(size, rows.where(~F.coalesce(F.size("v"), F.lit(0)).isin(others)) if others else rows)]
+    parts += [(n, rows.where(F.size("v") == n)) for n in others]
+    found = [_link_length(part, n, kind, threshold, block, seed, scratch) for n, part in parts]
+    return reduce(DataFrame.union, found).withColumnRenamed("id", id)
