@@ -1,7 +1,7 @@
 """Mixing the sources of a corpus to target weights.
 
-Sizes are words.  Each source is cut into blocks of equal size; how many of its blocks the
-mixture takes is its exact quota.  A binary tree splits the quotas of all sources among the
+Sizes are words.  Whole documents are chosen first, so that each source meets its target.  What is
+chosen of a source is cut into blocks of equal size; their number is its quota.  A binary tree splits the quotas of all sources among the
 output shards: at each node, the blocks that go left are a draw without replacement from the
 node's blocks (multivariate hypergeometric), so every shard gets the same number of blocks and
 the quotas are met exactly.  Shards own disjoint ranges of each source's permuted blocks, and
