@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrend.llm import chat, decontamination, embeddings, language, mixing, sharding, simhash, suffix_tree, tokens, warc
+from viewtrend.llm import chat, decontamination, divergence, embeddings, language, mixing, ranking, sharding, simhash, suffix_tree
+from viewtrend.llm import token_counts as counts
+from viewtrend.llm import tokens, warc
 from viewtrend.session import work_dir
 
 
@@ -28,6 +30,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Vectors linked by a cosine of at least 0.9, and their groups."""
     return embeddings.near_duplicate_vectors(_table(spark, tables, "embeddings"), threshold=0.9)
@@ -91,3 +98,18 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in 40 contiguous shards of nearly equal byte size."""
     found = sharding.balanced_shards(_table(spark, tables, "documents"), shards=40)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4,096."""
+    return counts.count_tokens(_table(spark, tables, "documents"), piece_model_path(), limit=4096)
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How the sources of each language differ in words that stand in at least 30 of its documents."""
+    return divergence.source_divergence(_table(spark, tables, "documents"), min_docs=30, top=50)
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.rank_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), top=50)
