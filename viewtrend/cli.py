@@ -9,6 +9,9 @@
     python -m viewtrend.cli search-trend --range ... --input /data/search --dictionary /data/keyword_category.csv \\
         --jdbc-url URL
 
+    python -m viewtrend.cli warehouse-refresh --start 2022-04-01 --end 2022-04-30 --range ... --watch /data/watch \\
+        --search /data/search --dictionary /data/keyword_category.csv --jdbc-url URL
+
     python -m viewtrend.cli report NAME --tables /warehouse/landed [--output /out/NAME]
 """
 
@@ -50,6 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--mode", default="errorifexists")
     p.add_argument("--lenient", action="store_true", help="skip missing days instead of failing")
     p.add_argument("--files", type=int)
+    p.add_argument("--malformed", choices=["fail", "drop"], default="drop", help="what to do with damaged lines")
+    p.add_argument("--quarantine", help="set damaged lines aside in this folder, then do as --malformed says")
     with_jdbc(p)
 
     p = sub.add_parser("keyword-leaderboard")
@@ -65,6 +70,16 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--dictionary", required=True)
     with_jdbc(p)
 
+    p = sub.add_parser("warehouse-refresh", help="replace the profile, leaderboard and trend tables together, or none of them")
+    p.add_argument("--start", required=True, help="first day of viewing")
+    p.add_argument("--end", required=True)
+    p.add_argument("--range", action="append", required=True, help="START:END of searches, repeatable")
+    p.add_argument("--watch", required=True)
+    p.add_argument("--search", required=True)
+    p.add_argument("--dictionary", required=True)
+    p.add_argument("--lenient", action="store_true", help="skip missing days instead of failing")
+    with_jdbc(p)
+
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--tables", required=True, help="folder with watch_log, search_log and keyword_genre Parquet tables")
@@ -74,11 +89,19 @@ def main(argv: list[str] | None = None) -> None:
     spark = get_session()
     if args.command == "viewing-profile":
         jobs.viewing_profile_job(spark, args.start, args.end, args.input, args.output, _warehouse(args), args.mode,
-                                 strict=not args.lenient, num_files=args.files)
+                                 strict=not args.lenient, num_files=args.files,
+                                 malformed={"fail": "FAILFAST", "drop": "PERMISSIVE"}[args.malformed], quarantine=args.quarantine)
     elif args.command == "keyword-leaderboard":
         jobs.keyword_leaderboard_job(spark, _ranges(args.range), args.input, args.output, _warehouse(args), args.mode)
     elif args.command == "search-trend":
         jobs.search_trend_job(spark, _ranges(args.range), args.input, args.dictionary, _warehouse(args))
+    elif args.command == "warehouse-refresh":
+        if not args.jdbc_url:
+            parser.error("warehouse-refresh needs --jdbc-url")
+        rows = jobs.warehouse_refresh_job(spark, (args.start, args.end), _ranges(args.range), args.watch, args.search, args.dictionary,
+                                          _warehouse(args), strict=not args.lenient)
+        for table, count in rows.items():
+            print(f"{table}: {count} rows")
     else:
         from viewtrend.plans import reports
 

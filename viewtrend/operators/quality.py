@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from viewtrend.functions.content import ALL_CODES
 from viewtrend.functions.sql import lit
+from viewtrend.sources.daily_files import is_json_object
 
 ONE_DAY_SECONDS = 86_400
 
@@ -68,3 +69,9 @@ def late_arrivals(search_log: DataFrame) -> DataFrame:
     return dated.groupBy("event_day", "log_day").agg(F.count(F.lit(1)).alias("rows")).select(
         "event_day", "log_day", F.datediff("log_day", "event_day").cast("int").alias("lag_days"), "rows"
     )
+
+
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per day, the lines of its viewing file: all, complete JSON objects, and malformed ones."""
+    counted = lines.groupBy("log_day").agg(F.count(F.lit(1)).alias("lines"), F.count_if(is_json_object("line")).alias("records"))
+    return counted.withColumn("malformed", F.col("lines") - F.col("records"))

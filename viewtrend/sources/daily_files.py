@@ -12,12 +12,15 @@ name, so a day with reordered, extra or missing fields still lines up (missing i
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrend.functions.dates import DayRange, days_of
+from viewtrend.session import list_names
 from viewtrend.sources.schemas import SEARCH_EVENT, WATCH_ENVELOPE
 
 JSON_DAY = r"(\d{8})\.json$"
@@ -68,6 +71,35 @@ def read_daily_json(
     return df.withColumn("log_day", day_from_path(JSON_DAY))
 
 
+def read_daily_lines(spark: SparkSession, root: str, ranges: Sequence[DayRange] | None = None, strict: bool = True) -> DataFrame:
+    """The raw lines (line, log_day) of the requested daily viewing files, or of all files in ``root``."""
+    paths = [f"{root.rstrip('/')}/*.json"] if ranges is None else day_paths(root, ranges, ".json")
+    if ranges is not None and not strict:
+        paths = existing_paths(spark, paths)
+        if not paths:
+            return spark.createDataFrame([], "line string, log_day date")
+    return spark.read.text(paths).select(F.col("value").alias("line"), day_from_path(JSON_DAY).alias("log_day"))
+
+
+def viewing_file_days(spark: SparkSession, root: str, ranges: Sequence[DayRange] | None = None) -> list[dt.date]:
+    """The days that have a viewing file in ``root``, empty files included; only names are read."""
+    wanted = None if ranges is None else set(days_of(ranges))
+    named = [dt.datetime.strptime(n[:8], "%Y%m%d").date() for n in list_names(spark, root) if re.fullmatch(r"\d{8}\.json", n)]
+    return sorted(d for d in named if wanted is None or d in wanted)
+
+
+def is_json_object(line: str) -> F.Column:
+    """Whether a string column holds one complete JSON object and nothing else.
+
+    The line is parsed as the first of two elements of an array.  If it is cut off, or anything
+    follows the object, the array is broken or has another length.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), F.col(line), F.lit(",0]")), "array<string>", options)
+    whole = (F.size(parsed) == 2) & (F.try_element_at(parsed, F.lit(2)) == "0") & F.col(line).rlike(r"^\s*\{")
+    return F.coalesce(whole, F.lit(False))
+
+
 def read_daily_parquet(
     spark: SparkSession,
     root: str,
