@@ -12,10 +12,14 @@ from viewtrend.functions.dates import DayLike, check_range, month_start
 from viewtrend.functions.labels import activity_tier, change_flag, transition_label
 from viewtrend.functions.sql import lit
 from viewtrend.operators import viewing as ops
+from viewtrend.operators.churn import churn_scores
 from viewtrend.sources.tables import lift_envelope, read_watch_log
 
 APRIL = ("2022-04-01", "2022-04-30")
 
+# Three weeks and two days of viewing, to tell who will watch in the week after.
+HISTORY = ("2022-04-01", "2022-04-23")
+
 
 def _views(spark: SparkSession, tables_dir: str, start: DayLike, end: DayLike) -> tuple[DataFrame, dt.date, int]:
     s, e = check_range((start, end))
@@ -189,6 +193,14 @@ def contract_devices(spark: SparkSession, tables_dir: str, start: DayLike = APRI
     )
 
 
+def viewing_churn_scores(
+    spark: SparkSession, tables_dir: str, start: DayLike = HISTORY[0], end: DayLike = HISTORY[1], horizon: int = 7
+) -> DataFrame:
+    """Per contract that watched in the history, how likely it is not to watch in the days after it."""
+    s, e = check_range((start, end))
+    return churn_scores(ops.usable_views(read_watch_log(spark, tables_dir, [(s, e)])), s, e, horizon)
+
+
 def monthly_contract_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar month: contracts with usable viewing, how many of them watch again the next
     month, and how many did not watch the month before.
