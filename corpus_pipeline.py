@@ -22,8 +22,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     model = language.train(docs)
     if not model.languages:
         return language.with_letters(docs)
-    found = language.identify(docs, model)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    found = language.identify(docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")), model)
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -44,9 +44,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents as token files; returns the place, length and checksum of each from the files."""
+    """The documents as token files; returns the place, length and checksum of each from the files.
+
+    The token files keep the order of the Parquet files that ``docs`` is read from, and so the
+    shuffled shards of the mixture.
+    """
     folder = work_dir(spark, "corpus")
-    tokens.write_tokens(docs, folder, tokenizer_path(), end=0)
+    order = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    tokens.write_tokens(docs, folder, tokenizer_path(), end=0, order=order)
     return tokens.read_tokens(spark, folder)
 
 

@@ -22,6 +22,9 @@ def render(rows, max_turns):
         for who in {r for _, known, r, _ in turns if known and r != "system"}:
             for part in range(0, len(turns), max_turns):
                 text, mask = "", []
+                rules = [said for _, known, role, said in turns[:part] if known and role == "system"]
+                if rules:
+                    text = "<|im_start|>system\n" + rules[0].replace("<|", "< |").replace("|>", "| >") + "<|im_end|>\n"
                 for _, known, role, said in turns[part : part + max_turns]:
                     own = known and role == who
                     clean = role.replace("<|", "< |").replace("|>", "| >").replace("\n", " ")

@@ -33,6 +33,16 @@ def test_short_items_are_found_with_any_fifth_of_their_words_replaced(length):
     assert found == {(i, 0): (length, length - length // 5, 2, 0) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("length", range(1, 6))
+def test_the_shortest_items_are_found_on_request(length):
+    item = " ".join(f"w{i}" for i in range(length))
+    texts = pa.array([f"a {item} b", f"a {item[:-2]}b", item])
+    assert d.SeedIndex([item]).search(texts) == {}
+    found = d.SeedIndex([item], shortest=1).search(texts)
+    assert {text for text, _ in found} == ({0, 1, 2} if length == 5 else {0, 2})
+    assert found[0, 0] == (length, length, 1, 0)
+
+
 def test_longest_agreement_by_brute_force():
     rng = random.Random(3)
     for _ in range(300):

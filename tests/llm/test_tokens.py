@@ -19,7 +19,6 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def whole():
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
@@ -33,11 +32,20 @@ def test_pieces_encode_like_whole_texts(whole):
     assert got == [whole(t) for t in texts]
 
 
+def test_long_texts_are_cut_where_no_token_is(whole, monkeypatch):
+    monkeypatch.setattr(tokens, "BATCH_CHARS", 20)
+    rng = random.Random(4)
+    atoms = [" ", "  ", "\n", "\n\n", "a", "Word", " it's", "12", " é", "…", "漢字 漢", "\x1c", "<|endoftext|>", " a b c"]
+    texts = ["".join(rng.choices(atoms, k=rng.randrange(60))) for _ in range(1000)]
+    encoder = tokens.Encoder(PATH)
+    assert [np.frombuffer(b, encoder.kind).tolist() for b in encoder.encode(texts)] == [whole(t) for t in texts]
+
+
 def test_other_tokenizers_encode_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder = tokens.Encoder(path)
     assert not encoder.cuts
-    assert np.frombuffer(encoder.encode(["Some Text"])[0], encoder.kind).tolist() == Tokenizer.from_file(path).encode("Some Text", add_special_tokens=False).ids
+    assert np.frombuffer(next(encoder.encode(["Some Text"])), encoder.kind).tolist() == Tokenizer.from_file(path).encode("Some Text", add_special_tokens=False).ids
 
 
 def test_round_trip(spark, whole):
@@ -55,6 +63,13 @@ def test_round_trip(spark, whole):
     assert {r.bytes for r in parts.collect()} == {2}
 
 
+def test_given_order(spark):
+    docs = spark.createDataFrame([(i, "x" * i, -i) for i in range(50)], "doc_id long, text string, place int")
+    folder = work_dir(spark, "tokens")
+    tokens.write_tokens(docs, folder, PATH, order=[docs["place"]])
+    assert [r.doc_id for r in sorted(tokens.read_tokens(spark, folder).collect(), key=lambda r: r.start)] == list(range(49, -1, -1))
+
+
 def test_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (0, None)], "doc_id long, text string")
     folder = work_dir(spark, "tokens")

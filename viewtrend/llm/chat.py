@@ -31,7 +31,8 @@ def rotate_perspectives(
     Result, one row per conversation, participant and part: the conversation's id, perspective,
     part (from 0; dialogues of more than ``max_turns`` turns continue in further parts), turns,
     text, and mask: the (start, end) character ranges to train on, which are the participant's
-    own words with the closing mark.
+    own words with the closing mark.  The dialogue's first system turn also opens every later part
+    (``turns`` does not count it there), so no part loses its instructions.
 
     Turns are ordered by number, those with equal numbers by speaker and text; repeated rows stay.
     NULL texts are empty turns.  Turns without a speaker are users without a name and give no
@@ -75,8 +76,16 @@ def rotate_perspectives(
     seen = seen.withColumn("start", start.cast("int"))
     piece = F.struct("place", F.concat("head", "body", F.lit("\n")).alias("piece"))
     span = F.when(F.col("own"), F.struct("start", (F.col("start") + F.char_length("body")).alias("end")))
-    return seen.groupBy("conversation", "perspective", "part").agg(
+    texts = seen.groupBy("conversation", "perspective", "part").agg(
         F.count(F.lit(1)).alias("turns"),
         F.array_join(F.transform(F.sort_array(F.collect_list(piece)), lambda p: p["piece"]), "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("mask"),
-    ).withColumnRenamed("conversation", conversation)
+    )
+    system = numbered.where(F.col("speaker") == SYSTEM).groupBy("conversation").agg(F.min_by("text", "row").alias("rule"), F.min("row").alias("row"))
+    rule = F.concat(F.lit(f"<|im_start|>{SYSTEM}\n"), _plain(F.col("rule")), F.lit("<|im_end|>\n"))
+    system = system.join(starts.withColumnRenamed("conversation", "c"), F.col("conversation").eqNullSafe(F.col("c")))
+    system = system.select("c", rule.alias("rule"), F.floor((F.col("row") - F.col("start")) / max_turns).alias("given"))
+    opened = texts.join(system, F.col("conversation").eqNullSafe(F.col("c")) & (F.col("part") > F.col("given")), "left")
+    rule, shift = F.coalesce("rule", F.lit("")), F.coalesce(F.char_length("rule"), F.lit(0))
+    mask = F.transform("mask", lambda m: F.struct((m["start"] + shift).alias("start"), (m["end"] + shift).alias("end")))
+    return opened.select(F.col("conversation").alias(conversation), "perspective", "part", "turns", F.concat(rule, "text").alias("text"), mask.alias("mask"))

@@ -21,8 +21,11 @@ from viewtrend.llm.text import mix, slices, small_batches, word_hashes
 # Together they hit any 13 to 16 words of which up to a fifth, anywhere, were replaced.
 MASKS = ("111011", "11010010001", "100001000111")
 
-# With those above, they do the same for items of 6 to 12 words, and are used for these only.
-SHORT_MASKS = ("1111", "110011")
+# With those above, they do the same for shorter items, and are used for these only: mask, and the
+# smallest and largest number of words of its items.
+SHORT_MASKS = (("1111", 6, 12), ("110011", 6, 12), ("11", 2, 5), ("1", 1, 1))
+
+# Items of fewer words are not searched by default: so few stand together by chance too often.
 SHORTEST_ITEM = 6
 
 # Shortest passage, in words, that counts as a copy, and the share of its words that must agree.
@@ -64,16 +67,17 @@ def longest_agreement(same: np.ndarray, share: float) -> tuple[int, int]:
 class SeedIndex:
     """Seeds of some benchmark items, and the items' words to compare with."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], shortest: int = SHORTEST_ITEM):
         self.words, self.counts = word_hashes(pa.array(texts, pa.string()))
         self.ends = np.cumsum(self.counts)
-        found = [seeds(self.words, self.counts, mask) for mask in MASKS]
         size = np.repeat(self.counts, self.counts)
-        short = (size >= SHORTEST_ITEM) & (size < MIN_WORDS)
-        self.masks = MASKS + SHORT_MASKS if short.any() else MASKS
-        for mask in self.masks[len(MASKS) :]:
-            h, at = seeds(self.words, self.counts, mask)
-            found.append((h[short[at]], at[short[at]]))
+        found, self.masks = [], []
+        for mask, low, high in [*((mask, 1, len(size)) for mask in MASKS), *SHORT_MASKS]:
+            searched = (size >= max(low, shortest)) & (size <= high)
+            if mask in MASKS or searched.any():
+                h, at = seeds(self.words, self.counts, mask)
+                found.append((h[searched[at]], at[searched[at]]))
+                self.masks.append(mask)
         hashes, at = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.at = hashes[order], at[order].astype(np.int32)
@@ -131,7 +135,8 @@ def _passes(items: DataFrame) -> Iterator[list]:
 
 
 def benchmark_copies(
-    docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text",
+    shortest: int = SHORTEST_ITEM,
 ) -> DataFrame:
     """Documents that hold a passage of a benchmark item, one row per document and item.
 
@@ -141,8 +146,9 @@ def benchmark_copies(
     item_start (its first word, from 0) and item_copies (benchmark rows with the same text; the
     smallest item id stands for them).
 
-    Items of fewer than six words are too short to prove a copy and are left out.  NULL and empty texts match nothing.  Other
-    columns of both tables are not read.
+    Items of fewer than ``shortest`` words are left out: by default those of up to five, which often
+    stand in a text by chance.  With 1, items of any length are found.  NULL and empty texts match
+    nothing.  Other columns of both tables are not read.
     """
     small_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
@@ -154,7 +160,7 @@ def benchmark_copies(
     schema = f"`{id}` {kinds['id'].simpleString()}, `{item}` {kinds['item'].simpleString()}, " + ", ".join(f"{n} long" for n in numbers)
 
     def search(some: list) -> DataFrame:
-        shared = context.broadcast((SeedIndex([r.text for r in some]), [r.item for r in some], [r.copies for r in some]))
+        shared = context.broadcast((SeedIndex([r.text for r in some], shortest), [r.item for r in some], [r.copies for r in some]))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index, names, copies = shared.value

@@ -19,11 +19,29 @@ BUCKET_BITS = 16
 # Entries that the model may have (languages x buckets); it is sent to every task.
 MAX_ENTRIES = 1 << 26
 
+# Characters of a long text that are read at once.
+PART_CHARS = 1 << 18
+
 _SLICE_BYTES = 1 << 18
 _letters: list[np.ndarray] = []
 
 
-def _grams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _parts(texts: list[bytes | None]) -> Iterator[tuple[list[str], list[int]]]:
+    """All texts, and the number of the text that each comes from.
+
+    Long texts come alone and in parts, so that memory does not grow with their length.  The parts
+    count like texts of their own: each has a blank at both ends.
+    """
+    decoded = [(t or b"").decode("utf-8", "replace") for t in texts]
+    short = [i for i, t in enumerate(decoded) if len(t) <= PART_CHARS]
+    if short:
+        yield [decoded[i] for i in short], short
+    for i, text in enumerate(decoded):
+        if len(text) > PART_CHARS:
+            yield from (([text[at : at + PART_CHARS]], [i]) for at in range(0, len(text), PART_CHARS))
+
+
+def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of all n-grams of all texts, the first n-gram of each text, and whether it has a letter.
 
     Texts are lower-cased; every character that is no letter counts as a blank, and a text has a
@@ -31,7 +49,7 @@ def _grams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """
     if not _letters:
         _letters.append(np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool))
-    lowered = [" " + (t or b"").decode("utf-8", "replace").lower() + " " for t in texts]
+    lowered = [" " + t.lower() + " " for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
     starts = np.concatenate(([0], np.cumsum([len(t) for t in lowered])))
     letter = _letters[0][codes]
@@ -59,11 +77,14 @@ class LanguageModel:
 
     def predict(self, texts: list[bytes | None]) -> tuple[list[str], np.ndarray]:
         """The most probable language of each text and its posterior probability."""
-        buckets, starts, has_letter = _grams(texts)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        by_place = sum(self.weights[buckets[:, i]] for i in range(buckets.shape[1]))
-        scores = np.add.reduceat(by_place.astype(np.float64), starts, axis=0) + self.priors
+        scores, has_letter = np.tile(self.priors, (len(texts), 1)), np.zeros(len(texts), bool)
+        for parts, owners in _parts(texts):
+            buckets, starts, letters = _grams(parts)
+            by_place = sum(self.weights[buckets[:, i]] for i in range(buckets.shape[1]))
+            scores[owners] += np.add.reduceat(by_place.astype(np.float64), starts, axis=0)
+            has_letter[owners] |= letters
         best = scores.argmax(axis=1)
         share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
         names = [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter)]
@@ -82,14 +103,16 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in slices(batches, "text", _SLICE_BYTES):
-            names = batch["lang"].to_pylist()
-            buckets, starts, _ = _grams(batch["text"].cast(pa.binary()).to_pylist())
-            ends = np.append(starts[1:], len(buckets))
-            for name in set(names):
-                own = np.concatenate([buckets[s:e].ravel() for n, s, e in zip(names, starts, ends) if n == name])
-                found = counts.setdefault(name, np.zeros((1 << BUCKET_BITS) + 1, np.int64))
-                found += np.bincount(own, minlength=len(found))
-                found[-1] += names.count(name) - np.count_nonzero(own == len(found) - 1)  # documents
+            langs = batch["lang"].to_pylist()
+            for name in set(langs):  # the last place counts documents
+                counts.setdefault(name, np.zeros((1 << BUCKET_BITS) + 1, np.int64))[-1] += langs.count(name)
+            for parts, owners in _parts(batch["text"].cast(pa.binary()).to_pylist()):
+                names = [langs[i] for i in owners]
+                buckets, starts, _ = _grams(parts)
+                ends = np.append(starts[1:], len(buckets))
+                for name in set(names):
+                    own = np.concatenate([buckets[s:e].ravel() for n, s, e in zip(names, starts, ends) if n == name])
+                    counts[name][:-1] += np.bincount(own, minlength=(1 << BUCKET_BITS) + 1)[:-1]
         for name, found in counts.items():
             at = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(at), pa.array(found[at])], ["lang", "bucket", "n"])
@@ -139,6 +162,9 @@ def with_letters(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text, _SLICE_BYTES):
-            yield batch.filter(pa.array(_grams(batch[text].cast(pa.binary()).to_pylist())[2]))
+            has_letter = np.zeros(batch.num_rows, bool)
+            for parts, owners in _parts(batch[text].cast(pa.binary()).to_pylist()):
+                has_letter[owners] |= _grams(parts)[2]
+            yield batch.filter(pa.array(has_letter))
 
     return docs.mapInArrow(keep, docs.schema)

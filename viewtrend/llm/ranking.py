@@ -35,8 +35,9 @@ MAX_WIDTH = 1 << 20
 # Terms of all queries that are looked up at once; more queries take more passes.
 TERMS_PER_PASS = 200_000
 
-# Candidates that are sent to all tasks instead of moving the documents to them.
-MAX_BROADCAST = 500_000
+# Pairs of query and document to score that are sent to all tasks, at 8 bytes each and as many for
+# the document at most; more are joined by a shuffle.
+MAX_BROADCAST = 1_000_000
 
 _BLOCK_BITS = 1 << 23
 _SLICE_BYTES = 8 << 20
@@ -245,7 +246,7 @@ def rank_documents(
             """Exact scores of the documents of some pairs (id, query)."""
             wanted = scratch.save(pairs.select("id", "query").distinct().groupBy("id").agg(F.collect_list("query").alias("queries")), name)
             wanted = wanted.withColumnRenamed("id", "wanted")
-            if wanted.count() <= MAX_BROADCAST:
+            if (wanted.agg(F.sum(F.size("queries"))).first()[0] or 0) <= MAX_BROADCAST:
                 wanted = F.broadcast(wanted)
             texts = rows.join(wanted, rows["id"].eqNullSafe(F.col("wanted"))).select("id", "text", "queries")
             scored = texts.mapInArrow(_scores(query, ["id", "query", "score"]), f"id {kind}, query long, score long")

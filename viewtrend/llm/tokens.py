@@ -1,6 +1,6 @@
 """Token ids of a corpus as flat binary files.
 
-For each part of the corpus, in the order of the document ids, a folder holds
+For each part of the corpus, in its order, a folder holds
 
 * ``part-00000.bin``      the token ids of all its documents, end tokens included, as unsigned
                           little-endian integers of 2 bytes (vocabularies of up to 65,536) or 4
@@ -18,12 +18,12 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -33,6 +33,12 @@ from viewtrend.llm.text import slices, small_batches
 # Pieces whose token ids a worker remembers.
 CACHE_PIECES = 1_600_000
 
+# Characters that are encoded at once, and from which a text is cut at the next space between letters.
+BATCH_CHARS = 1 << 20
+
+# No token reaches over such a space, and it always belongs to the letter after it.
+_SPACE = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+
 # White space in a row, and characters that Python takes for white space and Unicode does not.
 _UNUSUAL = re.compile(r"\s\s|[\x1c-\x1f]")
 
@@ -42,7 +48,7 @@ _encoders: dict[str, Encoder] = {}
 
 
 class Encoder:
-    """Encodes texts with a tokenizer of the ``tokenizers`` library, without special tokens.
+    """Encodes texts like the ``tokenizers`` library, which adds no special tokens but knows those in a text.
 
     Byte-level tokenizers of the usual kind never join a character with a single space that
     follows it, nor a word with punctuation.  Texts without longer runs of white space are cut
@@ -51,11 +57,14 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         before = config["pre_tokenizer"] or {}
         self.cuts = config["normalizer"] is None and before.get("type") == "ByteLevel" and not before["add_prefix_space"]
+        added = [t["content"] for t in config["added_tokens"]]
+        self.cuts &= not any(" " in t for t in added)
+        # Added tokens are found before a text is split, so texts that hold one are not split further.
+        self.unusual = re.compile("|".join([_UNUSUAL.pattern, *map(re.escape, added)]))
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.kind.itemsize == 2 else "I"
         self.known: dict[str, bytes] = {}
@@ -64,13 +73,35 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self.code, e.ids).tobytes() for e in found]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes of type ``kind``."""
+    def _parts(self, text: str) -> Iterator[str]:
+        start = 0
+        while self.cuts and (space := _SPACE.search(text, start + BATCH_CHARS)):
+            yield text[start : space.start()]
+            start = space.start()
+        yield text[start:]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, as bytes of type ``kind``; memory does not grow with long texts."""
+        waiting, size = [], 0
+        for text in texts:
+            if len(text) <= BATCH_CHARS:
+                waiting.append(text)
+                size += len(text)
+                if size > BATCH_CHARS:
+                    yield from self._encode_short(waiting)
+                    waiting, size = [], 0
+            else:
+                yield from self._encode_short(waiting)
+                waiting, size = [], 0
+                yield b"".join([self._encode_short([part])[0] for part in self._parts(text)])
+        yield from self._encode_short(waiting)
+
+    def _encode_short(self, texts: list[str]) -> list[bytes]:
         if not self.cuts:
             return self._encode(texts)
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
-        unusual = [t for t in texts if _UNUSUAL.search(t)]
+        unusual = [t for t in texts if self.unusual.search(t)]
         whole = dict(zip(unusual, self._encode(unusual)))
         pieces, ends = [], [0]
         for text in texts:
@@ -96,12 +127,14 @@ def _encoder(path: str) -> Encoder:
     return _encoders[path]
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 0, id: str = "doc_id", text: str = "text") -> DataFrame:
+def write_tokens(
+    docs: DataFrame, folder: str, tokenizer: str, end: int = 0, id: str = "doc_id", text: str = "text", order: Sequence[Column] = ()
+) -> DataFrame:
     """Encode every document and write the corpus to ``folder``, a new folder in shared storage.
 
     ``tokenizer`` is the path of a ``tokenizers`` file that every worker can read; id ``end``
-    follows each document.  NULL texts count as empty.  Documents are ordered by id, those with
-    equal ids by text; ``id`` is a non-null long.  Returns the table of parts.  Parts are written
+    follows each document.  NULL texts count as empty.  Documents come in the given ``order``, by
+    default by id, those with equal ids by text; ``id`` is a non-null long.  Returns the table of parts.  Parts are written
     by one task each and appear when complete; the table is written last, from running totals.
     """
     small_batches(docs.sparkSession)
@@ -128,8 +161,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 0, id:
         row = {"part": [part], "bytes": [encoder.kind.itemsize], "docs": [len(lengths)], "tokens": [int(offsets[-1])]}
         yield pa.RecordBatch.from_pydict(row)
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
+    places = [c.alias(f"place{i}") for i, c in enumerate(order)]
+    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), *places)
+    keys = rows.columns[2:] or ["id"]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys, "id", "text").select("id", "text")
     ordered.mapInArrow(write, "part long, bytes long, docs long, tokens long").write.parquet(f"{folder}/written")
     written = docs.sparkSession.read.parquet(f"{folder}/written")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
