@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewtrend.functions.dates import DayLike, DayRange, check_range
 from viewtrend.functions.text import folded, lowercase_keyword
+from viewtrend.operators import bursts
 from viewtrend.operators import search as ops
 from viewtrend.operators.matching import near_texts
 from viewtrend.operators.recommend import recommend
@@ -53,6 +54,12 @@ def search_reformulations(spark: SparkSession, tables_dir: str, within_seconds:
     return per_user.groupBy("from_keyword", "to_keyword").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("users"))
 
 
+def keyword_bursts(spark: SparkSession, tables_dir: str, factor: float = 3.0) -> DataFrame:
+    """Days on which submitted searches for a keyword flared up to about ``factor`` times their usual share."""
+    search = ops.submitted(read_search_log(spark, tables_dir)).where("keyword is not null")
+    return bursts.keyword_bursts(search.select(lowercase_keyword("keyword").alias("keyword"), "log_day"), factor)
+
+
 def genre_trend_by_platform(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange] = PERIODS, first: int = 6, second: int = 7) -> DataFrame:
     """Per platform, how many users moved from each June genre to each July genre, and their share.
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrend.functions.content import ALL_CODES, is_mapped_code
-from viewtrend.functions.dates import DayLike, check_range, month_start
+from viewtrend.functions.dates import DayLike, DayRange, check_range, month_start
 from viewtrend.functions.labels import activity_tier, change_flag, transition_label
 from viewtrend.functions.sql import lit
 from viewtrend.operators import viewing as ops
+from viewtrend.operators.active import active_contracts, store_daily_summaries, trailing_ranges
 from viewtrend.operators.churn import churn_scores
+from viewtrend.operators.segments import segment
+from viewtrend.session import work_dir
 from viewtrend.sources.tables import lift_envelope, read_watch_log
 
 APRIL = ("2022-04-01", "2022-04-30")
@@ -193,6 +197,20 @@ def contract_devices(spark: SparkSession, tables_dir: str, start: DayLike = APRI
     )
 
 
+def active_contracts_by_range(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange] | None = None) -> DataFrame:
+    """Approximate active contracts of day ranges; by default the 1, 7 and 30 days up to each day of the log."""
+    watch, path = read_watch_log(spark, tables_dir), work_dir(spark, "daily_contracts")
+    days = [r.log_day for r in watch.select("log_day").distinct().collect()]
+    store_daily_summaries(watch, path, days)
+    return active_contracts(spark, path, trailing_ranges(days, (1, 7, 30)) if ranges is None else ranges)
+
+
+def viewer_segments(spark: SparkSession, tables_dir: str, start: DayLike = APRIL[0], end: DayLike = APRIL[1], k: int = 5) -> DataFrame:
+    """Contracts in ``k`` segments by the share of each content type in their seconds."""
+    views, _, _ = _views(spark, tables_dir, start, end)
+    return segment(ops.profile_totals(views.where("TotalDuration > 0")), list(ops.TYPE_COLUMNS), k)
+
+
 def viewing_churn_scores(
     spark: SparkSession, tables_dir: str, start: DayLike = HISTORY[0], end: DayLike = HISTORY[1], horizon: int = 7
 ) -> DataFrame:
