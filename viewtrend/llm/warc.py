@@ -114,7 +114,7 @@ def write_warc(
 
     # A revisit's target travels as a row of its own, right before the page.
     both = rows.unionByName(_revisits(sizes), allowMissingColumns=True).withColumn("shard", shard_of("page"))
-    ordered = both.repartition(max(1, len(firsts)), "shard").sortWithinPartitions("shard", "page", F.col("refers_page").desc_nulls_last(), "url", "html")
+    ordered = both.repartitionById(max(1, len(firsts)), F.col("shard").cast("int")).sortWithinPartitions("shard", "page", F.col("refers_page").desc_nulls_last(), "url", "html")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["file", "shard", "records", "bytes", "digest", "first_page"]
