@@ -47,7 +47,7 @@ def corpus(n: int) -> tuple[list[tuple], list[tuple]]:
     return docs, [*queries, (3, docs[3][1]), (100, None), (101, ""), (102, "unheard of"), (None, "the w1 w1 THE")]
 
 
-@pytest.mark.parametrize("limits", [{}, {"MAX_WIDTH": 256, "MAX_BROADCAST": 0, "TERMS_PER_PASS": 300, "_BLOCK_BITS": 4096}])
+@pytest.mark.parametrize("limits", [{}, {"MAX_WIDTH": 256, "TERMS_PER_PASS": 300, "_BLOCK_BITS": 4096}])
 def test_equals_plain_scan(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(ranking, name, value)

@@ -32,13 +32,10 @@ BITS_PER_ENTRY = 12
 BITS_SET = 3
 MAX_WIDTH = 1 << 20
 
-# Terms of all queries that are looked up at once; more queries take more passes.
+# Terms of all queries that are looked up at once, about; more queries take more passes.  A query
+# counts as ten terms at least, which bounds the queries of a pass and their first candidates.
 TERMS_PER_PASS = 200_000
 
-# Pairs of query and document to score that are sent to all tasks, at 8 bytes each and as many for
-# the document at most; more are joined by a shuffle.
-MAX_BROADCAST = 1_000_000
-
 _BLOCK_BITS = 1 << 23
 _SLICE_BYTES = 8 << 20
 _BLOCK = "ids array<{0}>, lengths array<long>, width long, slices binary, terms array<long>, docs array<long>"
@@ -203,7 +200,7 @@ def _passes(queries: DataFrame) -> Iterator[list]:
     some, size = [], 0
     for row in queries.toLocalIterator():
         some.append(row)
-        size += len(row.text or "") // 4 + 1
+        size += max(10, len(row.text or "") // 4)
         if size >= TERMS_PER_PASS:
             yield some
             some, size = [], 0
@@ -242,13 +239,11 @@ def rank_documents(
         size = blocks.agg(F.sum(F.size("lengths")), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()
         query.weigh(size[0] or 0, size[1] or 1, {r.terms: r.docs for r in held.collect()})
 
-        def score(pairs: DataFrame, name: str) -> DataFrame:
-            """Exact scores of the documents of some pairs (id, query)."""
+        def score(pairs: DataFrame, name: str, few: bool = False) -> DataFrame:
+            """The best exact scores among some pairs (id, query); ``few`` if their number has a bound."""
             wanted = scratch.save(pairs.select("id", "query").distinct().groupBy("id").agg(F.collect_list("query").alias("queries")), name)
             wanted = wanted.withColumnRenamed("id", "wanted")
-            if (wanted.agg(F.sum(F.size("queries"))).first()[0] or 0) <= MAX_BROADCAST:
-                wanted = F.broadcast(wanted)
-            texts = rows.join(wanted, rows["id"].eqNullSafe(F.col("wanted"))).select("id", "text", "queries")
+            texts = rows.join(F.broadcast(wanted) if few else wanted, rows["id"].eqNullSafe(F.col("wanted"))).select("id", "text", "queries")
             scored = texts.mapInArrow(_scores(query, ["id", "query", "score"]), f"id {kind}, query long, score long")
             order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
             return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
@@ -258,7 +253,7 @@ def rank_documents(
         order = Window.partitionBy("query").orderBy(F.desc("bound"), "id")
         high = high.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
         least = np.zeros(len(some), np.int64)
-        for row in score(high, "first").where(F.col("rank") == top).collect():
+        for row in score(high, "first", few=True).where(F.col("rank") == top).collect():
             least[row.query] = row.score
         open_pairs = signatures.mapInArrow(_not_excluded(query, least, ["id", "query"]), f"id {kind}, query long")
         names = spark.createDataFrame([(i, r.item) for i, r in enumerate(some)], f"query long, item {item_kind}")
