@@ -12,6 +12,9 @@
     python -m viewtrend.cli warehouse-refresh --start 2022-04-01 --end 2022-04-30 --range ... --watch /data/watch \\
         --search /data/search --dictionary /data/keyword_category.csv --jdbc-url URL
 
+    python -m viewtrend.cli erase-contracts --contracts /requests/july.txt --log /landed/watch_log.parquet \\
+        --state /requests/july-state --jdbc-url URL
+
     python -m viewtrend.cli report NAME --tables /warehouse/landed [--output /out/NAME]
 """
 
@@ -20,6 +23,7 @@ from __future__ import annotations
 import argparse
 
 from viewtrend.plans import jobs
+from viewtrend.plans.erasure import erase_contracts
 from viewtrend.session import get_session
 
 
@@ -80,6 +84,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--lenient", action="store_true", help="skip missing days instead of failing")
     with_jdbc(p)
 
+    p = sub.add_parser("erase-contracts", help="remove contracts from the landed viewing log and the warehouse profile")
+    p.add_argument("--contracts", required=True, help="text file with one contract per line")
+    p.add_argument("--log", required=True, help="landed viewing log, partitioned by day")
+    p.add_argument("--state", required=True, help="folder for this list; a stopped run continues from it")
+    with_jdbc(p)
+
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--tables", required=True, help="folder with watch_log, search_log and keyword_genre Parquet tables")
@@ -102,6 +112,9 @@ def main(argv: list[str] | None = None) -> None:
                                           _warehouse(args), strict=not args.lenient)
         for table, count in rows.items():
             print(f"{table}: {count} rows")
+    elif args.command == "erase-contracts":
+        demands = spark.read.text(args.contracts).withColumnRenamed("value", "Contract")
+        erase_contracts(demands, args.log, args.state, _warehouse(args)).orderBy("log_day").show(1000, truncate=False)
     else:
         from viewtrend.plans import reports
 

@@ -43,6 +43,11 @@ def folded(text: Column) -> Column:
     return fold_spaces(F.translate(F.lower(without_marks(text)), "đ", "d"))
 
 
+def trim_spaces(text: Column) -> Column:
+    """Remove white space of any kind at both ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def fold_spaces(text: Column) -> Column:
     """Trim white space at both ends and collapse inner runs of white space to one space."""
-    return F.regexp_replace(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
+    return F.regexp_replace(trim_spaces(text), r"(?U)\s+", " ")

@@ -44,6 +44,23 @@ def dictionary_near_matches(spark: SparkSession, tables_dir: str, ranges: Sequen
     return unknown.join(near, "text").join(known, "reference").select("keyword", "suggestion", F.col("distance").cast("int"), "searches")
 
 
+def plan_genre_interest(spark: SparkSession, tables_dir: str, ranges: Sequence[DayRange] = PERIODS) -> DataFrame:
+    """Genres that holders of each subscription plan search, with their share there against that in all searches.
+
+    An interest above 1 means more than usual.  A search counts once for each plan of the account.
+    """
+    search = ops.with_genre(ops.submitted(read_search_log(spark, tables_dir, ranges)), read_dictionary(spark, tables_dir))
+    # Each search also counts once without a plan: those rows are the searches of all accounts.
+    plans = F.expr("concat(array_distinct(filter(coalesce(user_plans, array()), p -> p is not null)), array(cast(null as string)))")
+    per_user = search.select(F.explode(plans).alias("plan"), "genre", "user_id").groupBy("plan", "genre", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    found = per_user.groupBy("plan", "genre").agg(F.sum("n").alias("searches"), F.count("user_id").alias("users"))
+    # What is left is one row per plan and genre.
+    of_all = F.when(F.col("plan").isNull(), F.col("searches"))
+    in_plan = F.col("searches") / F.sum("searches").over(Window.partitionBy("plan"))
+    in_all = F.max(of_all).over(Window.partitionBy("genre")) / F.sum(of_all).over(Window.partitionBy(F.lit(0)))
+    return found.withColumn("interest", in_plan / in_all).where("plan is not null").select("plan", "genre", "searches", "users", "interest")
+
+
 def search_reformulations(spark: SparkSession, tables_dir: str, within_seconds: int = 1800, slice_seconds: int = 7200) -> DataFrame:
     """What users submit right after giving up on another keyword: how often, and how many users do."""
     search = read_search_log(spark, tables_dir).where("user_id != '' and keyword != ''")
@@ -103,3 +120,12 @@ SELECT a.platform, a.genre AS category_month6, b.genre AS category_month7, COUNT
 FROM winners a JOIN winners b ON a.user_id = b.user_id AND a.platform IS NOT DISTINCT FROM b.platform
 WHERE a.month = 6 AND b.month = 7 GROUP BY 1, 2, 3
 """
+
+PLAN_GENRE_INTEREST_SQL = f"""
+WITH j AS (SELECT user_id, user_plans, d.category AS genre FROM ({SUBMITTED_SQL}) s JOIN keyword_genre d ON s.keyword = d.keyword),
+p AS (SELECT user_id, genre, unnest(list_distinct(user_plans)) AS plan FROM j),
+a AS (SELECT genre, COUNT(*) / (SELECT COUNT(*) FROM j) AS share FROM j GROUP BY 1),
+g AS (SELECT plan, genre, COUNT(*) AS searches, COUNT(DISTINCT user_id) AS users FROM p GROUP BY 1, 2)
+SELECT plan, g.genre, searches, users, searches / SUM(searches) OVER (PARTITION BY plan) / share AS interest
+FROM g JOIN a ON g.genre IS NOT DISTINCT FROM a.genre
+"""

@@ -1,10 +1,10 @@
 """Every report by name, for the command line."""
 
-from viewtrend.plans import discovery, exports, graph, logs, search, viewing
+from viewtrend.plans import discovery, exports, graph, history, labelling, logs, search, viewing
 
 REPORTS = {
     name: getattr(module, name)
-    for module in (viewing, search, logs, exports, graph, discovery)
+    for module in (viewing, search, logs, exports, graph, discovery, history, labelling)
     for name in dir(module)
     if not name.startswith("_")
     and callable(getattr(module, name))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtrend.functions.dates import DayRange, check_range
+from viewtrend.functions.dates import DayLike, DayRange, check_range
 from viewtrend.functions.text import fold_spaces, lowercase_keyword, nfc
 from viewtrend.operators import search as ops
+from viewtrend.operators.forecast import hourly_forecast
 from viewtrend.operators.joins import join_dimension
 from viewtrend.session import checkpoint_root
 from viewtrend.sources.tables import read_dictionary, read_search_log
@@ -193,6 +194,15 @@ def searches_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def search_load_forecast(spark: SparkSession, tables_dir: str, first_day: DayLike = "2022-07-25") -> DataFrame:
+    """Searches expected in each hour of the week that begins at ``first_day``, from the folders before it."""
+    first, _ = check_range((first_day, first_day))
+    search = _search(spark, tables_dir, None).where(F.col("log_day") < F.lit(first))
+    since = search.agg(F.min("log_day")).first()[0] or first
+    found = hourly_forecast(search, "event_id", "event_time", since, first)
+    return found.select("hour_start", F.col("expected").alias("searches_forecast"))
+
+
 def heavy_users(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` accounts with the most search rows and their share of all rows."""
     search = _search(spark, tables_dir, None)
