@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrend.operators import components
-from viewtrend.session import checkpoint_root
+from viewtrend.session import Scratch
 
 # Largest number of keywords per bucket when a basket's pairs are enumerated.
 PAIR_BUCKET_SIZE = 64
@@ -41,9 +41,8 @@ def cosearch_pairs(members: DataFrame, bucket_size: int = PAIR_BUCKET_SIZE) -> D
     keyed = rows.select("user", "day", "item", "_b", other).select(
         "user", "day", "item", "_b", F.least("_b", "_c").alias("_lo"), F.greatest("_b", "_c").alias("_hi")
     )
-    # Both sides of the self-join read the same rows; checkpointing them computes them once.
-    checkpoint_root(members.sparkSession)
-    keyed = keyed.checkpoint()
+    # Both sides of the self-join read the same rows; saving them computes them once.
+    keyed = Scratch(members.sparkSession, "cosearch").save(keyed, "keyed")
     a, b = keyed.alias("a"), keyed.alias("b")
     joined = a.join(
         b,
@@ -84,9 +83,9 @@ def spread_labels(members: DataFrame, seeds: DataFrame, max_rounds: int | None =
     ``max_rounds`` rounds when given (items further away then stay unlabelled).  Result: item,
     label, share (its label's share of the votes) and round (1 for direct neighbours of seeds).
     """
-    checkpoint_root(members.sparkSession)
-    m = members.select(F.concat_ws("\u0001", F.col("user"), F.col("day").cast("string")).alias("basket"), "item").checkpoint()
-    known = seeds.select("item", "label").withColumn("round", F.lit(0)).withColumn("share", F.lit(1.0)).checkpoint()
+    scratch = Scratch(members.sparkSession, "spread-labels")
+    m = scratch.save(members.select(F.concat_ws("\u0001", F.col("user"), F.col("day").cast("string")).alias("basket"), "item"), "members")
+    known = scratch.save(seeds.select("item", "label").withColumn("round", F.lit(0)).withColumn("share", F.lit(1.0)), "known")
     round_no = 0
     while max_rounds is None or round_no < max_rounds:
         round_no += 1
@@ -96,11 +95,11 @@ def spread_labels(members: DataFrame, seeds: DataFrame, max_rounds: int | None =
         best = tallies.groupBy("item").agg(
             F.min(F.struct((-F.col("v")).alias("neg"), F.col("label"))).alias("_w"), F.sum("v").alias("_all")
         )
-        new = best.select(
+        new = scratch.save(best.select(
             "item", F.col("_w.label").alias("label"), F.lit(round_no).alias("round"),
             ((-F.col("_w.neg")) / F.col("_all")).cast("double").alias("share"),
-        ).checkpoint()
+        ), "new")
         if new.limit(1).count() == 0:
             break
-        known = known.unionByName(new).checkpoint()
+        known = scratch.save(known.unionByName(new), "known")
     return known.where(F.col("round") > 0)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrend.session import checkpoint_root
+from viewtrend.session import Scratch
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -54,7 +54,7 @@ def sessionize(
     e = e.withColumn("_local", F.sum("_new").over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
 
     # Per local session and item: the only event-level aggregate; everything after works on it.
-    # Both the stitching and the final counts read it, so it is checkpointed once rather than
+    # Both the stitching and the final counts read it, so it is saved once rather than
     # recomputed (with a second shuffle of all events) for each of them.
     per_item = e.groupBy(user, "_b", "_local", item).agg(
         F.min("_t").alias("_s"),
@@ -63,8 +63,7 @@ def sessionize(
         F.max(time).alias("_end"),
         F.count(F.lit(1)).alias("_n"),
     )
-    checkpoint_root(events.sparkSession)
-    per_item = per_item.checkpoint()
+    per_item = Scratch(events.sparkSession, "sessions").save(per_item, "per-item")
     local = per_item.groupBy(user, "_b", "_local").agg(
         F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.min("_start").alias("_start")
     )

@@ -12,7 +12,7 @@ from viewtrend.functions.text import fold_spaces, lowercase_keyword, nfc
 from viewtrend.operators import search as ops
 from viewtrend.operators.forecast import hourly_forecast
 from viewtrend.operators.joins import join_dimension
-from viewtrend.session import checkpoint_root
+from viewtrend.session import Scratch
 from viewtrend.sources.tables import read_dictionary, read_search_log
 
 JUNE = ("2022-06-01", "2022-06-14")
@@ -270,13 +270,12 @@ def approx_heavy_keywords(spark: SparkSession, tables_dir: str, ranges: Sequence
     """Keywords with at least ``share`` of all submitted searches, with their counts.
 
     Counted in one scan with partial aggregation, so the only state shuffled is one counter
-    per distinct keyword and task.  The counts are checkpointed, so the total and the filter
+    per distinct keyword and task.  The counts are saved, so the total and the filter
     read them instead of scanning the log again.
     """
     search = ops.submitted(_search(spark, tables_dir, ranges)).where(F.col("keyword").isNotNull())
     counts = search.groupBy(lowercase_keyword("keyword").alias("keyword")).agg(F.count(F.lit(1)).alias("n"))
-    checkpoint_root(spark)
-    counts = counts.checkpoint()
+    counts = Scratch(spark, "heavy-keywords").save(counts, "counts")
     total = counts.select(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * share).select("keyword", F.col("n").cast("double").alias("searches_estimate"))
 

@@ -9,6 +9,7 @@ inside a field is doubled, as other CSV tools expect, and fields may hold line b
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "encoding": "UTF-8"}
@@ -40,22 +41,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     )
 
 
-def part_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files of a written folder in part-number order (listing only, no data)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    statuses = root.getFileSystem(conf).listStatus(root)
-    names = sorted(s.getPath().toString() for s in statuses if s.getPath().getName().startswith("part-"))
-    return names
-
-
 def read_csv_in_order(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
-    """Read a sorted CSV folder back in file order: part files in sequence, rows as written."""
-    frames = [read_csv(spark, f, schema, header) for f in part_files(spark, path)]
-    if not frames:
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.union(f)
-    return out
+    """Read a sorted CSV folder back as written: part files by number, rows as they stand in each.
+
+    One scan reads all files; each file is read whole by one task, which numbers its rows.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    order = [part.alias("_part"), F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_row")]
+    return read_csv(spark, path, schema, header).select("*", *order).orderBy("_part", "_file", "_row").select(*schema.fieldNames())
